@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.periods import day_between
 from fieldaudit.operators.lists import ordered_distinct_list
-from fieldaudit.operators.multiselect import fold_multiselect
+from fieldaudit.operators.multiselect import fold_multiselect as _fold_multiselect
 from fieldaudit.operators.names import explode_coverage as _explode_coverage
 from fieldaudit.operators.names import staff_directory as _staff_directory
 from fieldaudit.operators.names import supervisor_lookup as _supervisor_lookup
@@ -212,7 +212,7 @@ def person_name_match(spark, root) -> DataFrame:
     return coalitions.person_names(_t(spark, root), CFG)
 
 
-def mark_duplicates_job(spark, root) -> DataFrame:
+def mark_duplicates(spark, root) -> DataFrame:
     return indirect.duplicate_types(_t(spark, root))
 
 
@@ -226,9 +226,9 @@ def keep_first_site_draft(spark, root) -> DataFrame:
                          .otherwise(F.concat(F.lit("ia"), F.col("ia").cast("string"))).alias("source_id"))
 
 
-def fold_multiselect_job(spark, root) -> DataFrame:
+def fold_multiselect(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return fold_multiselect(t.program_activities).select(
+    return _fold_multiselect(t.program_activities).select(
         "program_id", "snap_ed_grant_goals", "snap_ed_special_projects", "fcs_program_team", "fcs_grant_goals")
 
 
