@@ -342,3 +342,11 @@ def deidentify_dataset(spark, root) -> DataFrame:
     t = _t(spark, root)
     return masking.leak_report(t, masking.deidentify_dataset(t, DEFAULT_SALT))
 
+
+
+def partnership_drafts(spark, root) -> DataFrame:
+    return gaps_plan.drafts(_t(spark, root), CFG)
+
+
+def survey_summary(spark, root) -> DataFrame:
+    return surveys.summary(spark, _t(spark, root), CFG)
