@@ -350,3 +350,11 @@ def partnership_drafts(spark, root) -> DataFrame:
 
 def survey_summary(spark, root) -> DataFrame:
     return surveys.summary(spark, _t(spark, root), CFG)
+
+
+def export_completeness(spark, root) -> DataFrame:
+    """The export folder's files against the twelve table files an export holds."""
+    from fieldaudit.plans.compare import export_completeness as _completeness, list_export_files
+    from fieldaudit.sources.schemas import EXPORT_TABLES
+    listing = list_export_files(spark, f"{root.rstrip('/')}/*.parquet")
+    return _completeness(listing, [f"{n}.parquet" for n in EXPORT_TABLES])
