@@ -21,10 +21,12 @@ from fieldaudit.sources.sinks import write_partitioned
 from fieldaudit.sources.tables import Tables
 
 
-def validate(df: DataFrame, table: str) -> DataFrame:
+def validate(df: DataFrame, table: str, within: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``df`` with ``_copies`` (how many input rows they stand for) and ``reject_reason``
-    (null for accepted rows)."""
-    first = df.columns[0]
+    (null for accepted rows). ``within`` names columns (such as the export date) inside which
+    uniqueness and copies are judged."""
+    data_cols = [c for c in df.columns if c not in within]
+    first = data_cols[0]
     copy_key = COPIES_BY.get(table)
     if copy_key:
         rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -38,8 +40,9 @@ def validate(df: DataFrame, table: str) -> DataFrame:
             reason = reason.when(F.col(c).isNull(), F.lit(f"null {c}"))
     if unique_key:
         # Sizes per key come from a partial aggregate joined back, so hot keys stay parallel.
-        sizes = rows.groupBy(unique_key).agg(F.count(F.lit(1)).alias("__n"))
-        rows = rows.join(sizes, unique_key, "left")
+        keys = [*within, unique_key]
+        sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+        rows = rows.join(sizes, keys, "left")
         reason = reason.when(F.col("__n") > 1, F.lit(f"repeated {unique_key}"))
         rows = rows.withColumn("reject_reason", reason).drop("__n")
     else:
