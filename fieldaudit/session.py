@@ -18,6 +18,31 @@ DEFAULTS = {
 }
 
 
+# Settings for large clusters; applied only where the platform left them unset.
+CLUSTER_DEFAULTS = {
+    **DEFAULTS,
+    # Many initial shuffle partitions, coalesced at runtime to ~256 MB each by adaptive execution.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def configure(spark: SparkSession, settings: dict | None = None) -> SparkSession:
+    """Fill report settings the session does not set yet; never overrides the platform's values."""
+    for k, v in (settings or CLUSTER_DEFAULTS).items():
+        try:
+            spark.conf.get(k)
+            continue
+        except Exception:
+            pass
+        try:
+            spark.conf.set(k, v)
+        except Exception:
+            pass
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     try:

@@ -125,3 +125,14 @@ def test_landing_rerun_replaces_only_its_date(spark, data_dir):
         assert read_landed(spark, out, name, d2).count() == counts[name].rows_accepted
         assert read_landed(spark, out, name, d1).count() == counts[name].rows_accepted
         assert counts[name].rows_accepted + counts[name].rows_quarantined <= counts[name].rows_read
+
+
+def test_monthly_run_lands_once_and_rerun_replaces_the_month(spark, data_dir):
+    from fieldaudit.plans import corrections
+    out = tempfile.mkdtemp(prefix="fieldaudit-monthly-")
+    t = Tables(spark, root(data_dir))
+    first = corrections.run_monthly_report(spark, t, out, jobs.CFG)
+    n = first["findings"].count()
+    again = corrections.run_monthly_report(spark, t, out, jobs.CFG)
+    assert again["findings"].count() == n == jobs.monthly_corrections_findings(spark, root(data_dir)).count()
+    assert again["outbox"].agg(F.sum("finding_count")).first()[0] == n
