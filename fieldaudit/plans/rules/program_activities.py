@@ -67,22 +67,22 @@ def record_rules(df: DataFrame, cfg: ReportConfig):
     ]
 
 
-def scoped_sessions(t, parents: DataFrame) -> DataFrame:
-    """Distinct sessions of scoped activities with the count of distinct sessions sharing their
-    program and start time."""
-    s = distinct_sessions(t).join(parents.select("program_id"), "program_id", "left_semi")
+def scoped_sessions(t, parents: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Distinct sessions of scoped activities (with the parent's ``carry`` columns) and the count of
+    distinct sessions sharing their program and start time."""
+    p = parents.select("program_id", *carry)
+    s = distinct_sessions(t).join(p, "program_id", "inner" if carry else "left_semi")
     same = s.groupBy("program_id", "start_date_with_time").agg(F.count_distinct("session_id").alias("__same_time"))
     return s.join(same, ["program_id", "start_date_with_time"], "left")
 
 
-def findings(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def findings(t, cfg: ReportConfig = ReportConfig(), dedupe: bool = True) -> DataFrame:
     parents = with_owner(scoped(t, cfg), "unit")
-    sessions = scoped_sessions(t, parents)
+    sessions = scoped_sessions(t, parents, CARRY)
     parents = parents.join(session_stats(sessions), "program_id", "left")
     record = emit(parents, "program_id", None, record_rules(parents, cfg), CARRY)
-    owners = parents.select("program_id", *CARRY)
-    child = emit(sessions.join(owners, "program_id"), "program_id", "session_id", session_rules(cfg), CARRY)
-    return finalize(record.unionByName(child))
+    child = emit(sessions, "program_id", "session_id", session_rules(cfg), CARRY)
+    return finalize(record.unionByName(child), dedupe)
 
 
 def fcs_findings(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:

@@ -94,10 +94,19 @@ def _parse_batches(batches):
 
 def read_cells(spark: SparkSession, path_glob: str) -> DataFrame:
     """Every row of every sheet of the workbooks matching ``path_glob``, one task per file batch."""
+    _ship_by_value()
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
     return files.mapInArrow(_parse_batches, CELL_SCHEMA)
 
 
+def _ship_by_value() -> None:
+    """Send this module's parser to Python workers by value, so workers need not import the package."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def promote_header(cells: DataFrame, sentinel: str | None = None, filler: str = "^Column[0-9]*$") -> DataFrame:
     """Attach each sheet's header to its data rows.
 
