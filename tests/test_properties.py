@@ -136,3 +136,16 @@ def test_monthly_run_lands_once_and_rerun_replaces_the_month(spark, data_dir):
     again = corrections.run_monthly_report(spark, t, out, jobs.CFG)
     assert again["findings"].count() == n == jobs.monthly_corrections_findings(spark, root(data_dir)).count()
     assert again["outbox"].agg(F.sum("finding_count")).first()[0] == n
+
+
+def test_flagged_tables_cover_every_flagged_row(spark, data_dir):
+    from fieldaudit.plans import corrections, messages
+    t = Tables(spark, root(data_dir))
+    findings = corrections.monthly_findings(t, jobs.CFG)
+    assert {f for _, f, _, _ in messages.CATALOGUE} == {f for _, pack in corrections.MODULES for f in pack.FLAGS}
+    tables = corrections.flagged_tables(findings, t, spark, jobs.CFG)
+    for module, df in tables.items():
+        expected = findings.filter(F.col("module") == module).select("record_id", "child_id").distinct().count()
+        assert df.count() == expected, module
+        assert dict(df.dtypes)["created"] == "string"
+        assert df.filter(F.col("created").contains("\n")).count() == 0
