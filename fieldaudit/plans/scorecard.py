@@ -81,11 +81,27 @@ def scorecard_totals(card: DataFrame) -> DataFrame:
     return out.withColumn("zero_entries", zero)
 
 
-def write_scorecards(card: DataFrame, out_root: str, cfg: ReportConfig = ReportConfig()) -> None:
-    """One scorecard per agency, wide (one row per person) with the zero-entries flag."""
-    from fieldaudit.sources.sinks import write_partitioned
-    totals = scorecard_totals(card)
-    wide = card.groupBy("email").pivot("module", [m for m, _ in SCORED_MODULES]).agg(
+def agency_scorecard(t, card: DataFrame, agency: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """The wide scorecard of one agency: identity, zero-entries flag, six totals and the per-module
+    counters, ordered for reading (Extension by unit then name, CPHP by name). One row per person,
+    so the final ordering sorts a roster-sized table."""
+    from fieldaudit.functions.text import name_parts
+    first, last = name_parts("name")
+    people = t.staff_roster.filter(F.col("roster").isin("snap_ed", "partner") & F.col("email").isNotNull()) \
+        .groupBy(clean_email("email").alias("email")).agg(
+            F.min("unit").alias("unit"), F.min(F.concat(first, F.lit(" "), last)).alias("name"))
+    totals = scorecard_totals(card).filter(F.col("agency") == agency)
+    wide = card.filter(F.col("agency") == agency).groupBy("email").pivot("module", [m for m, _ in SCORED_MODULES]).agg(
         *[F.sum(F.when(F.col("role") == r, F.col(c))).alias(f"{r}_{c}") for r in ROLES for c in COUNTERS])
-    out = totals.join(wide, "email").withColumn("window_end", F.lit(cfg.window_end))
-    write_partitioned(out, f"{out_root}/staff_scorecard", ["window_end", "agency"])
+    out = totals.join(people, "email", "left").join(wide, "email", "left")
+    order = [F.asc_nulls_last("name")] if agency == "CPHP" else [
+        F.asc_nulls_last(F.col("unit").try_cast("int")), F.asc_nulls_last("unit"), F.asc_nulls_last("name")]
+    return out.orderBy(*order)
+
+
+def write_scorecards(t, card: DataFrame, out_root: str, cfg: ReportConfig = ReportConfig()) -> None:
+    """One ordered scorecard per agency under the window's end date."""
+    from fieldaudit.sources.sinks import write_partitioned
+    for agency in ("Extension", "CPHP"):
+        df = agency_scorecard(t, card, agency, cfg).withColumn("window_end", F.lit(cfg.window_end))
+        write_partitioned(df.coalesce(1), f"{out_root}/staff_scorecard/agency={agency}", ["window_end"])

@@ -93,3 +93,29 @@ def test_survey_quarter_falls_back_to_q4():
     assert ReportConfig(as_of=dt.date(2024, 4, 13)).survey_quarter == 2
     assert ReportConfig(as_of=dt.date(2024, 2, 13)).survey_quarter == 4
     assert ReportConfig(as_of=dt.date(2024, 10, 13)).survey_quarter_label == "Quarter 4 (July-September)"
+
+
+def test_name_file_lexicon(spark):
+    import tempfile
+
+    from fieldaudit.sources.lexicon import read_first_names
+    d = tempfile.mkdtemp(prefix="fieldaudit-names-")
+    # Made-up name-file rows for the test.
+    with open(f"{d}/names.txt", "w") as fh:
+        fh.write("IL,F,1990,Ann,120\nIL,F,1991,Ann,110\nIL,M,1990,Omar,90\n")
+    words = sorted(r.word for r in read_first_names(spark, d).collect())
+    assert words == ["Ann", "Omar"]
+    df = spark.createDataFrame([(1, "JoAnn Lee"), (2, "Omar Center")], "member_id long, name string")
+    out = {r.member_id: r.is_person for r in person_name_match(df, "name", ["member_id"], read_first_names(spark, d)).collect()}
+    assert out == {1: True, 2: False}
+
+
+def test_agency_scorecards_are_ordered(spark, data_dir):
+    from fieldaudit.plans import scorecard
+    from fieldaudit.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    card = scorecard.staff_scorecard(t)
+    cphp = [r.name for r in scorecard.agency_scorecard(t, card, "CPHP").collect()]
+    assert cphp == sorted(cphp, key=lambda n: (n is None, n))
+    ext = scorecard.agency_scorecard(t, card, "Extension").collect()
+    assert len(ext) + len(cphp) == scorecard.scorecard_totals(card).count()
