@@ -30,10 +30,19 @@ def person_name_match(df: DataFrame, name_col: str, key_cols: list[str], lexicon
     for w in organisation_words:
         no_org = no_org & ~F.coalesce(name.contains(w), F.lit(False))
     candidates = df.filter(one_space & no_org).select(*key_cols, first_word(name_col).alias("__token"))
-    suffixes = candidates.select(
+    # Only suffixes as long as some lexicon word can match; the bounds are lazy scalar subqueries.
+    # This keeps the exploded rows proportional to the longest name and drops the very short,
+    # very common suffixes that would otherwise become hot join keys.
+    lengths = lexicon.select(F.length("word").alias("n"))
+    shortest = lengths.select(F.coalesce(F.min("n"), F.lit(1))).scalar()
+    longest = lengths.select(F.coalesce(F.max("n"), F.lit(0))).scalar()
+    n = F.length("__token")
+    start = F.greatest(F.lit(1), n - longest + 1)
+    stop = n - shortest + 1
+    bounded = candidates.withColumns({"__start": start, "__stop": stop}).filter(F.col("__stop") >= F.col("__start"))
+    suffixes = bounded.select(
         *key_cols,
-        F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length("__token"), F.lit(1))),
-                              lambda i: F.substr(F.col("__token"), i))).alias("__suffix"),
+        F.explode(F.transform(F.sequence("__start", "__stop"), lambda i: F.substr(F.col("__token"), i))).alias("__suffix"),
     ).filter(F.length("__suffix") > 0)
     hits = (suffixes.join(lexicon.select(F.col("word").alias("__suffix")), "__suffix", "left_semi")
             .select(*key_cols).distinct().withColumn("__hit", F.lit(True)))
