@@ -112,8 +112,11 @@ def collapse_child_rows(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
         (F.size("__rec") + 1).alias("n_flags"), F.lit(True).alias("__child"))
     srules = session_rules(cfg)
     child_rules = [(n, p) for n, p in srules if n in CHILD_FLAGS]
+    # Rows sharing a session id carry the union of their flags.
     rows = sessions.select("program_id", "session_id", fired(srules).alias("__s"), fired(child_rules).alias("__c")) \
-        .dropDuplicates(["program_id", "session_id"]) \
+        .groupBy("program_id", "session_id").agg(
+            F.array_distinct(F.flatten(F.collect_list("__s"))).alias("__s"),
+            F.array_distinct(F.flatten(F.collect_list("__c"))).alias("__c")) \
         .join(rec.select("program_id", "__rec"), "program_id") \
         .select("program_id", "session_id",
                 F.size(F.array_distinct(F.concat("__s", "__rec"))).alias("n_flags"),
