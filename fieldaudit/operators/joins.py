@@ -2,9 +2,38 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest lookup, in rows, that is shipped whole to every executor. A few hundred thousand short
+# rows stay well under Spark's broadcast limits while covering any staff roster or county map.
+LOOKUP_MAX_ROWS = 200_000
+
+_checked: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def within_rows(source: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> bool:
+    """Whether ``source`` holds at most ``max_rows`` rows, proven by one small job that stops reading
+    after ``max_rows + 1`` rows. The answer is remembered per DataFrame object."""
+    hit = _checked.get(source)
+    if hit is not None and hit[0] == max_rows:
+        return hit[1]
+    ok = source.limit(max_rows + 1).count() <= max_rows
+    _checked[source] = (max_rows, ok)
+    return ok
+
+
+def lookup(df: DataFrame, source: DataFrame | None = None, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven bounded, else unchanged.
+
+    ``source`` is the table ``df`` is derived from by filters, projections and de-duplication, which
+    never add rows, so bounding the source bounds ``df``. Beyond the bound the join is left to Spark:
+    a shuffle (sort-merge) join whose partitions adaptive execution sizes and splits when skewed.
+    """
+    return F.broadcast(df) if within_rows(df if source is None else source, max_rows) else df
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` where null equals null (``<=>``), keeping the left's key columns.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.text import clean_email, is_test_name, not_equal_null_safe
+from fieldaudit.operators.joins import LOOKUP_MAX_ROWS, lookup
 
 
 def exclude_test_records(df: DataFrame, name_col: str, cfg: ReportConfig = ReportConfig(),
@@ -37,11 +38,11 @@ def area_or_staff_owner(df: DataFrame, roster: DataFrame, cfg: ReportConfig = Re
                         area_col: str = "program_area", owner_col: str = "reported_by_email") -> DataFrame:
     """Keep records whose area is the SNAP-Ed area or whose owner is current or former staff.
 
-    Adds ``scope_reason``: 'area' when the area matches, else 'owner'. The staff list is a fixed-size
-    roster, so it is broadcast.
+    Adds ``scope_reason``: 'area' when the area matches, else 'owner'. The staff list holds at most
+    two emails per roster row, so it is broadcast once the roster's size is checked.
     """
-    staff = F.broadcast(staff_emails(roster, cfg).withColumnRenamed("email", "__staff_email")
-                        .withColumn("__is_staff", F.lit(True)))
+    staff = lookup(staff_emails(roster, cfg).withColumnRenamed("email", "__staff_email")
+                   .withColumn("__is_staff", F.lit(True)), roster, LOOKUP_MAX_ROWS // 2)
     joined = df.join(staff, clean_email(owner_col) == F.col("__staff_email"), "left")
     area = F.coalesce(F.col(area_col) == cfg.snap_area, F.lit(False))
     return (joined.filter(area | F.col("__is_staff").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.text import clean_email
+from fieldaudit.operators.joins import lookup
 from fieldaudit.operators.lists import ordered_distinct_list
 from fieldaudit.operators.names import explode_coverage
 from fieldaudit.operators.scope import area_is, exclude_test_records
@@ -64,8 +65,8 @@ def covering_staff(t) -> DataFrame:
 
 def unit_collaborators(t, drafts: DataFrame) -> DataFrame:
     """Per draft, the distinct covering staff names ordered by user id, joined by ', '."""
-    units = F.broadcast(t.county_units.select(F.col("unit_label").alias("__label"), F.col("unit").alias("unit"))
-                        .dropDuplicates(["__label"]))
+    units = lookup(t.county_units.select(F.col("unit_label").alias("__label"), F.col("unit").alias("unit"))
+                   .dropDuplicates(["__label"]), t.county_units)
     d = drafts.select("site_id", "unit_label").join(units, F.col("unit_label") == F.col("__label"), "left")
     pairs = d.join(covering_staff(t), "unit", "left")
     listed = ordered_distinct_list(pairs, ["site_id"], "full_name", ["user_id"], "collaborators")

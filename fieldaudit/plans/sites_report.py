@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.periods import in_month
 from fieldaudit.functions.text import clean_email
+from fieldaudit.operators.joins import lookup
 
 NEW_SITE_COLUMNS = ["site_id", "site_name", "created_by", "created_by_email", "created", "program_area", "address",
                     "city", "city__county", "zip_code", "setting"]
@@ -27,9 +28,10 @@ def new_sites(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
 
 def unauthorized_creators(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Distinct (created_by, created_by_email) of last month's creators off the allow-list whose
-    email has an agency domain. The allow-list is the fixed state-office roster, broadcast."""
-    allowed = F.broadcast(t.staff_roster.filter(F.col("roster") == "state_office")
-                          .select(clean_email("email").alias("__email")).distinct())
+    email has an agency domain. The allow-list is the state-office roster, broadcast once the roster's
+    size is checked."""
+    allowed = lookup(t.staff_roster.filter(F.col("roster") == "state_office")
+                     .select(clean_email("email").alias("__email")).distinct(), t.staff_roster)
     s = month_sites(t, cfg).withColumn("__clean", clean_email("created_by_email"))
     agency = F.coalesce(F.col("__clean").contains(cfg.agency_domain) | F.col("__clean").contains(cfg.partner_domain), F.lit(False))
     out = s.filter(agency).join(allowed, F.col("__clean") == F.col("__email"), "left_anti")

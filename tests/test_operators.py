@@ -119,3 +119,31 @@ def test_agency_scorecards_are_ordered(spark, data_dir):
     assert cphp == sorted(cphp, key=lambda n: (n is None, n))
     ext = scorecard.agency_scorecard(t, card, "Extension").collect()
     assert len(ext) + len(cphp) == scorecard.scorecard_totals(card).count()
+
+
+def _join_strategy(spark, left, right):
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        left.join(right, "k").explain()
+    plan = buf.getvalue()
+    return "BroadcastHashJoin" if "BroadcastHashJoin" in plan else "SortMergeJoin" if "SortMergeJoin" in plan else plan
+
+
+def test_lookup_broadcasts_only_within_its_row_bound(spark):
+    from fieldaudit.operators.joins import lookup, within_rows
+    left = spark.range(100).withColumnRenamed("id", "k")
+    right = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k long, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert within_rows(right, 5) and not within_rows(right, 4)
+        assert _join_strategy(spark, left, lookup(right, max_rows=5)) == "BroadcastHashJoin"
+        assert _join_strategy(spark, left, lookup(right, max_rows=4)) == "SortMergeJoin"
+        # A frame derived from a bounded source is judged by the source's size.
+        derived = right.filter(F.col("k") > 2)
+        assert _join_strategy(spark, left, lookup(derived, right, max_rows=4)) == "SortMergeJoin"
+        assert _join_strategy(spark, left, lookup(derived, right, max_rows=5)) == "BroadcastHashJoin"
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
