@@ -83,3 +83,38 @@ def test_drafts_are_the_gaps_with_names_agency_and_collaborators(spark, data_dir
         assert d.partnership_name == names.get(site)
         for k, v in DRAFT_DEFAULTS.items():
             assert d[k] == v
+
+
+# Each evaluation metric: the job it comes from, its measure columns and its label column.
+EVALUATION_PARTS = [
+    ("sites_by_goal", ["sites"], "goal"), ("coalition_goal", ["coalitions", "members"], "goal"),
+    ("reach_by_goal", ["reach"], "goal"), ("demographics", ["participants", "percent"], "grp"),
+    ("direct_participants", ["participants"], None), ("direct_contacts", ["contacts"], None),
+    ("lessons", ["lessons"], None), ("indirect_contacts", ["contacts"], None), ("pse_reach", ["reach"], None),
+    ("partner_count", ["partners"], None), ("zip_coverage", ["zips"], None),
+    ("partner_geography", ["cities", "counties"], None), ("sites_with_change", ["sites"], None),
+    ("sites_assessed", ["sites"], None), ("change_adoption_rate", ["with_change", "total", "percent"], None),
+]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarterly_evaluation_is_the_union_of_its_metrics_by_sql(spark, data_dir, scale):
+    from fieldaudit import sql_oracles
+    from tests.compare import duck, norm
+    con = duck(f"{data_dir}/{scale}")
+    oracles = sql_oracles.load()
+    want = []
+    for job, measures, label in EVALUATION_PARTS:
+        cur = con.execute(oracles[job])
+        cols = [d[0] for d in cur.description]
+        for row in cur.fetchall():
+            r = dict(zip(cols, row))
+            if r["quarter"] is None or r["quarter"] > 4:
+                continue
+            for m in measures:
+                metric = job if len(measures) == 1 else f"{job}.{m}"
+                value = None if r[m] is None else float(r[m])
+                want.append((metric, int(r["quarter"]), r[label] if label else "", norm(value)))
+    got = [(r.metric, r.quarter, r.label, norm(r.value))
+           for r in jobs.quarterly_evaluation(spark, f"{data_dir}/{scale}").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
