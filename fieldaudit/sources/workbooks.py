@@ -99,6 +99,44 @@ def read_cells(spark: SparkSession, path_glob: str) -> DataFrame:
     return files.mapInArrow(_parse_batches, CELL_SCHEMA)
 
 
+def _header_rows(batches, sentinel: str | None, filler: str):
+    """Rows below each sheet's header, with the header attached (see ``read_sheet_rows``)."""
+    filler_re = re.compile(filler)
+    schema = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("_row", pa.int64()),
+                        ("cells", pa.list_(pa.string())), ("header", pa.list_(pa.string()))])
+    for batch in batches:
+        out = {"path": [], "sheet": [], "_row": [], "cells": [], "header": []}
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            headers = {}
+            for sheet, r, cells in parse_workbook(content):
+                header = headers.get(sheet)
+                if header is None:
+                    if sentinel is None or (cells and cells[0] == sentinel):
+                        headers[sheet] = [None if c is None or filler_re.search(c) else c for c in cells]
+                    continue
+                out["path"].append(path)
+                out["sheet"].append(sheet)
+                out["_row"].append(r)
+                out["cells"].append(cells)
+                out["header"].append(header)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def read_sheet_rows(spark: SparkSession, path_glob: str, sentinel: str | None = None,
+                    filler: str = "^Column[0-9]*$") -> DataFrame:
+    """``promote_header`` over ``read_cells``, done while each file is parsed.
+
+    A workbook is parsed whole by one task and its rows come in ascending order, so the header (the
+    first row, or the first row starting with ``sentinel``) is known before the rows under it: the
+    task drops the rows above it and attaches it to the rows below. This parses every file once and
+    needs no aggregate or join over the cells. Output: ``(path, sheet, _row, cells, header)``.
+    """
+    _ship_by_value()
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    schema = CELL_SCHEMA + ", header array<string>"
+    return files.mapInArrow(lambda it: _header_rows(it, sentinel, filler), schema)
+
+
 def _ship_by_value() -> None:
     """Send this module's parser to Python workers by value, so workers need not import the package."""
     import sys
