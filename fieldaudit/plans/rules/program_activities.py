@@ -67,21 +67,27 @@ def record_rules(df: DataFrame, cfg: ReportConfig):
     ]
 
 
-def scoped_sessions(t, parents: DataFrame, carry: list[str] = ()) -> DataFrame:
-    """Distinct sessions of scoped activities (with the parent's ``carry`` columns) and the count of
-    distinct sessions sharing their program and start time."""
-    p = parents.select("program_id", *carry)
-    s = distinct_sessions(t).join(p, "program_id", "inner" if carry else "left_semi")
+def sessions_with_same_time(t) -> DataFrame:
+    """Distinct sessions with the count of distinct sessions sharing their program and start time.
+
+    Computed over all sessions: the count is within one program, so scoping programs afterwards gives
+    the same values, and the distinct sessions feed this, the per-program statistics and the findings
+    from one shuffle.
+    """
+    s = distinct_sessions(t)
     same = s.groupBy("program_id", "start_date_with_time").agg(F.count_distinct("session_id").alias("__same_time"))
     return s.join(same, ["program_id", "start_date_with_time"], "left")
 
 
 def findings(t, cfg: ReportConfig = ReportConfig(), dedupe: bool = True) -> DataFrame:
     parents = with_owner(scoped(t, cfg), "unit")
-    sessions = scoped_sessions(t, parents, CARRY)
+    sessions = sessions_with_same_time(t)
     parents = parents.join(session_stats(sessions), "program_id", "left")
     record = emit(parents, "program_id", None, record_rules(parents, cfg), CARRY)
-    child = emit(sessions, "program_id", "session_id", session_rules(cfg), CARRY)
+    # Session rules read only session columns: they run over the sessions alone, and the findings,
+    # far fewer rows than the sessions, are then kept for scoped activities and given their owner.
+    owners = parents.select(F.col("program_id").cast("bigint").alias("record_id"), *CARRY)
+    child = emit(sessions, "program_id", "session_id", session_rules(cfg)).join(owners, "record_id")
     return finalize(record.unionByName(child), dedupe)
 
 
@@ -101,7 +107,7 @@ def collapse_child_rows(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     of an activity's flagged rows without one, only the smallest session id is kept.
     """
     parents = scoped(t, cfg)
-    sessions = scoped_sessions(t, parents)
+    sessions = sessions_with_same_time(t)
     parents = parents.join(session_stats(sessions), "program_id", "left")
     rec_rules = [(n, p) for n, p in record_rules(parents, cfg) if n != "session_too_short"]
     from fieldaudit.operators.findings import fired
