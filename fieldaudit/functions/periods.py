@@ -22,13 +22,23 @@ def quarter_of(c, bounds: tuple[dt.date, ...]) -> Column:
     return out
 
 
+def _midnight(day: dt.date) -> Column:
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def day_between(c, start: dt.date, end: dt.date) -> Column:
-    """Calendar day of ``c`` lies in [start, end], both inclusive; null days are outside."""
-    day = F.to_date(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce(day.between(F.lit(start), F.lit(end)), F.lit(False))
+    """Calendar day of ``c`` lies in [start, end], both inclusive; null is outside (the predicate is
+    null, which ``filter`` and ``count_if`` treat as false).
+
+    Written as a timestamp range from midnight of ``start`` to before midnight after ``end``, so a
+    filter on a stored timestamp reaches the Parquet scan as a pushed range.
+    """
+    ts = F.col(c) if isinstance(c, str) else c
+    return (ts >= _midnight(start)) & (ts < _midnight(end + dt.timedelta(days=1)))
 
 
 def in_month(c, month_start: dt.date, month_end: dt.date) -> Column:
-    """``c`` lies in the half-open month [month_start, month_end)."""
-    day = F.to_date(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce((day >= F.lit(month_start)) & (day < F.lit(month_end)), F.lit(False))
+    """``c`` lies in the half-open month [month_start, month_end); null is outside. A timestamp range,
+    so the filter reaches the Parquet scan."""
+    ts = F.col(c) if isinstance(c, str) else c
+    return (ts >= _midnight(month_start)) & (ts < _midnight(month_end))

@@ -50,12 +50,18 @@ def area_or_staff_owner(df: DataFrame, roster: DataFrame, cfg: ReportConfig = Re
             .drop("__staff_email", "__is_staff"))
 
 
+# Scope predicates for ``filter``: a null area drops the row, as it would with a null-safe test, so
+# they are plain comparisons that Parquet scans receive as pushed filters (row groups and files whose
+# statistics rule the area out are skipped). Rules wrap every predicate so null reads as false.
+
 def areas_contain(area_col: str, area: str):
-    return F.coalesce(F.col(area_col).contains(area), F.lit(False))
+    """The area text names ``area`` (multi-area fields hold several names)."""
+    return F.col(area_col).contains(area)
 
 
 def area_is(area_col: str, area: str):
-    return F.coalesce(F.col(area_col) == area, F.lit(False))
+    """The area equals ``area``."""
+    return F.col(area_col) == area
 
 
 def area_is_not(area_col: str, area: str):

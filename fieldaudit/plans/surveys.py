@@ -12,7 +12,7 @@ from fieldaudit.operators.scope import exclude_test_records
 
 
 def scoped_coalitions(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    df = t.coalitions.filter(F.coalesce(F.col("program_area").isin(cfg.snap_area, cfg.fcs_area), F.lit(False)))
+    df = t.coalitions.filter(F.col("program_area").isin(cfg.snap_area, cfg.fcs_area))
     return exclude_test_records(df, "coalition_name", cfg, site_col=None)
 
 
@@ -30,7 +30,7 @@ def typed_ids(t) -> DataFrame:
 
 def owing(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Coalitions with a deep relationship, not on hiatus, and no response this quarter."""
-    co = scoped_coalitions(t, cfg).filter(F.coalesce(F.col("relationship_depth").isin(*cfg.deep_relationships), F.lit(False))
+    co = scoped_coalitions(t, cfg).filter(F.col("relationship_depth").isin(*cfg.deep_relationships)
                                           & not_equal_null_safe("on_hiatus", "Yes"))
     answered = quarter_responses(t, cfg).select(F.col("typed_coalition_id").alias("__id")).filter(F.col("__id").isNotNull())
     return co.join(answered, F.col("coalition_id").cast("string") == F.col("__id"), "left_anti").select(

@@ -149,3 +149,16 @@ def test_flagged_tables_cover_every_flagged_row(spark, data_dir):
         assert df.count() == expected, module
         assert dict(df.dtypes)["created"] == "string"
         assert df.filter(F.col("created").contains("\n")).count() == 0
+
+
+@pytest.mark.parametrize("name,pushed", [
+    ("program_activity_rules", "StringContains(program_areas,SNAP-Ed)"),
+    ("indirect_rules", "EqualTo(program_area,SNAP-Ed)"),
+    ("partner_count", "EqualTo(fiscal_year,2024)"),
+    ("grace_window_filter", "GreaterThanOrEqual(created,2024-09-01T00"),
+    ("new_sites_report", "LessThan(created,2024-10-01T00"),
+    ("survey_unknown_coalition", "EqualTo(survey_quarter,Quarter 4"),
+])
+def test_scope_filters_reach_the_parquet_scan(name, pushed, spark, data_dir):
+    plan = getattr(jobs, name)(spark, root(data_dir))._jdf.queryExecution().executedPlan().toString()
+    assert pushed in plan, name
