@@ -34,25 +34,42 @@ def _q(c: str, cfg: ReportConfig) -> Column:
     return quarter_of(c, cfg.bounds)
 
 
+def _in_year(c: str, cfg: ReportConfig) -> Column:
+    """Dated within the report's quarter bounds: exactly the rows that get a quarter. Every metric
+    drops rows without one, so filtering them first changes no result, and as a timestamp range the
+    filter reaches the Parquet scan, which then skips other years' row groups."""
+    b = cfg.bounds
+    # Date literals: Spark folds their cast for timestamp columns and compares date columns directly.
+    return (F.col(c) >= F.lit(b[0])) & (F.col(c) < F.lit(b[-1]))
+
+
+def _placed(df: DataFrame, c: str, cfg: ReportConfig) -> DataFrame:
+    return df.filter(_in_year(c, cfg)).withColumn("q", _q(c, cfg))
+
+
 # ---- scoped inputs -------------------------------------------------------------------------------
 
-def program_activities(t, cfg: ReportConfig) -> DataFrame:
+def _program_scope(t, cfg: ReportConfig) -> DataFrame:
     df = t.program_activities.filter(areas_contain("program_areas", cfg.snap_area))
-    return exclude_test_records(df, "name", cfg, site_col=None).withColumn("q", _q("created", cfg))
+    return exclude_test_records(df, "name", cfg, site_col=None)
+
+
+def program_activities(t, cfg: ReportConfig) -> DataFrame:
+    return _placed(_program_scope(t, cfg), "created", cfg)
 
 
 def pse_activities(t, cfg: ReportConfig) -> DataFrame:
-    return exclude_test_records(t.pse_activities, "name", cfg, site_col=None).withColumn("q", _q("created", cfg))
+    return _placed(exclude_test_records(t.pse_activities, "name", cfg, site_col=None), "created", cfg)
 
 
 def coalitions(t, cfg: ReportConfig) -> DataFrame:
     df = t.coalitions.filter(area_is("program_area", cfg.snap_area))
-    return exclude_test_records(df, "coalition_name", cfg, site_col=None).withColumn("q", _q("created", cfg))
+    return _placed(exclude_test_records(df, "coalition_name", cfg, site_col=None), "created", cfg)
 
 
 def indirect_activities(t, cfg: ReportConfig) -> DataFrame:
     df = t.indirect_activities.filter(area_is("program_area", cfg.snap_area))
-    return exclude_test_records(df, "title", cfg, site_col=None).withColumn("q", _q("created", cfg))
+    return _placed(exclude_test_records(df, "title", cfg, site_col=None), "created", cfg)
 
 
 def channels(t, cfg: ReportConfig) -> DataFrame:
@@ -62,13 +79,15 @@ def channels(t, cfg: ReportConfig) -> DataFrame:
 
 def partnerships(t, cfg: ReportConfig) -> DataFrame:
     df = t.partnerships.filter((F.col("fiscal_year") == cfg.fiscal_year) & area_is("program_area", cfg.snap_area))
-    return exclude_test_records(df, "partnership_name", cfg, site_col=None).withColumn("q", _q("created", cfg))
+    return _placed(exclude_test_records(df, "partnership_name", cfg, site_col=None), "created", cfg)
 
 
 def sessions(t, cfg: ReportConfig) -> DataFrame:
-    """Distinct sessions of scoped program activities, in the quarter of their own start date."""
-    s = pa_rules.distinct_sessions(t).join(program_activities(t, cfg).select("program_id"), "program_id", "left_semi")
-    return s.withColumn("q", _q("start_date", cfg))
+    """Distinct sessions of scoped program activities (created in any year), in the quarter of their
+    own start date."""
+    s = pa_rules.distinct_sessions(t).filter(_in_year("start_date", cfg))
+    return s.join(_program_scope(t, cfg).select("program_id"), "program_id", "left_semi").withColumn(
+        "q", _q("start_date", cfg))
 
 
 # ---- metrics ---------------------------------------------------------------------------------------
