@@ -208,10 +208,21 @@ def mask_sites(sites: DataFrame, fake_sites: DataFrame, users_map: DataFrame) ->
     return replace_values(out, "created_by_email", m, "old_email", "fake_email").select(*sites.columns)
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """A mapping every masked table joins, written once to the session's checkpoint folder (the
+    cluster's shared ``spark.checkpoint.dir``) so the tables read it instead of re-deriving it, and
+    lost executors recompute nothing before it. Without a checkpoint folder it stays lazy."""
+    from fieldaudit.session import checkpoint_dir
+    if not checkpoint_dir(df.sparkSession):
+        return df
+    df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def deidentify_dataset(t, salt: str) -> dict[str, DataFrame]:
     """Every table masked with one policy and the shared user and site mappings."""
-    users_map = pseudonymize_users(t.users, salt)
-    fake_sites = pseudonymize_sites(t.sites, salt)
+    users_map = _shared(pseudonymize_users(t.users, salt))
+    fake_sites = _shared(pseudonymize_sites(t.sites, salt))
     out = {name: mask_table(t.table(name), pol, users_map, fake_sites, salt) for name, pol in POLICIES.items()}
     out["sites"] = mask_sites(t.sites, fake_sites, users_map)
     out["users"] = t.users.join(users_map.select("user_id", "fake_full_name", "fake_email", "fake_username"), "user_id", "left") \
