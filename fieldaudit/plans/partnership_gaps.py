@@ -64,13 +64,17 @@ def covering_staff(t) -> DataFrame:
 
 
 def unit_collaborators(t, drafts: DataFrame) -> DataFrame:
-    """Per draft, the distinct covering staff names ordered by user id, joined by ', '."""
+    """Per draft, the distinct covering staff names ordered by user id, joined by ', '.
+
+    The list depends only on the draft's unit, so it is built once per unit and joined to the drafts:
+    no draft is paired with every staff member of its unit.
+    """
     units = lookup(t.county_units.select(F.col("unit_label").alias("__label"), F.col("unit").alias("unit"))
                    .dropDuplicates(["__label"]), t.county_units)
     d = drafts.select("site_id", "unit_label").join(units, F.col("unit_label") == F.col("__label"), "left")
-    pairs = d.join(covering_staff(t), "unit", "left")
-    listed = ordered_distinct_list(pairs, ["site_id"], "full_name", ["user_id"], "collaborators")
-    return listed
+    per_unit = ordered_distinct_list(covering_staff(t), ["unit"], "full_name", ["user_id"], "collaborators")
+    out = d.join(per_unit, "unit", "left")
+    return out.select("site_id", F.coalesce(F.col("collaborators"), F.lit("")).alias("collaborators"))
 
 
 def drafts(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
