@@ -32,33 +32,42 @@ def scored_staff(roster: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataF
         "email", F.when(F.col("__partner"), F.lit("CPHP")).otherwise(F.lit("Extension")).alias("agency"))
 
 
-def record_events(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """(email, module, role, created, modified): one row per owned record and one per collaborating
-    active user per record."""
+def _counters(lo, hi) -> list:
+    return [F.count_if(day_between("created", lo, hi)).alias("created_window"),
+            F.count_if(day_between("modified", lo, hi)).alias("modified_window"),
+            F.count(F.lit(1)).alias("ytd")]
+
+
+def record_counts(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """(email, module, role, created_window, modified_window, ytd): records owned, and records
+    collaborated on by each active user, counted in the window and in the whole export.
+
+    Collaborator names are counted per (name, module) before they are resolved to users, so the join
+    to users sees one row per distinct name rather than one per record and collaborator; a user's
+    namesakes each receive the name's counts, as a join by name implies.
+    """
+    lo, hi = cfg.window_start, cfg.window_end
     users = t.users.filter(F.col("is_active") == 1).select(
-        F.col("full_name").alias("__name"), clean_email("email").alias("__email"))
+        F.col("full_name").alias("__name"), clean_email("email").alias("email"))
     parts = []
     for module, table in SCORED_MODULES:
         df = t.table(table)
-        owned = df.select(clean_email("reported_by_email").alias("email"), F.lit(module).alias("module"),
-                          F.lit("owner").alias("role"), "created", "modified")
+        owned = df.groupBy(clean_email("reported_by_email").alias("email")).agg(*_counters(lo, hi)).select(
+            "email", F.lit(module).alias("module"), F.lit("owner").alias("role"), *COUNTERS)
         names = df.select("created", "modified", F.explode(F.array_distinct("collaborators")).alias("__name"))
-        collab = names.join(users, "__name").select(F.col("__email").alias("email"), F.lit(module).alias("module"),
-                                                     F.lit("collaborator").alias("role"), "created", "modified")
+        per_name = names.groupBy("__name").agg(*_counters(lo, hi))
+        collab = per_name.join(users, "__name").select(
+            "email", F.lit(module).alias("module"), F.lit("collaborator").alias("role"), *COUNTERS)
         parts += [owned, collab]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("email", "module", "role").agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
 def staff_scorecard(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """One row per (staff email, module, role) with window and year-to-date counts, zeros included."""
-    lo, hi = cfg.window_start, cfg.window_end
-    counts = record_events(t, cfg).groupBy("email", "module", "role").agg(
-        F.count_if(day_between("created", lo, hi)).alias("created_window"),
-        F.count_if(day_between("modified", lo, hi)).alias("modified_window"),
-        F.count(F.lit(1)).alias("ytd"))
+    counts = record_counts(t, cfg)
     grid_items = F.array(*[F.struct(F.lit(m).alias("module"), F.lit(r).alias("role"))
                            for m, _ in SCORED_MODULES for r in ROLES])
     grid = scored_staff(t.staff_roster, cfg).select("email", "agency", F.inline(grid_items))
