@@ -249,16 +249,13 @@ def change_adoption_rate(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
 # ---- the report ----------------------------------------------------------------------------------
 
 def _long(df: DataFrame, metric: str, measures: list[str], label: Column | None = None) -> DataFrame:
+    """One row per (measure, row) of a metric table, unpivoted in a single pass so a metric with
+    several measures is computed once, not once per measure."""
     lab = label if label is not None else F.lit("")
-    parts = []
-    for m in measures:
-        name = metric if len(measures) == 1 else f"{metric}.{m}"
-        parts.append(df.select(F.lit(name).alias("metric"), F.col("quarter").cast("int").alias("quarter"),
-                               lab.alias("label"), F.col(m).cast("double").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[F.struct(F.lit(metric if len(measures) == 1 else f"{metric}.{m}").alias("metric"),
+                               F.col(m).cast("double").alias("value")) for m in measures])
+    return df.select(F.col("quarter").cast("int").alias("quarter"), lab.alias("label"), F.explode(cells).alias("__c")) \
+        .select(F.col("__c.metric").alias("metric"), "quarter", "label", F.col("__c.value").alias("value"))
 
 
 def metric_tables(t, cfg: ReportConfig = ReportConfig()) -> dict[str, DataFrame]:
