@@ -82,7 +82,7 @@ def sessions_with_same_time(t) -> DataFrame:
 def findings(t, cfg: ReportConfig = ReportConfig(), dedupe: bool = True) -> DataFrame:
     parents = with_owner(scoped(t, cfg), "unit")
     sessions = sessions_with_same_time(t)
-    parents = parents.join(session_stats(sessions), "program_id", "left")
+    parents = parents.join(session_stats(distinct_sessions(t)), "program_id", "left")
     record = emit(parents, "program_id", None, record_rules(parents, cfg), CARRY)
     # Session rules read only session columns: they run over the sessions alone, and the findings,
     # far fewer rows than the sessions, are then kept for scoped activities and given their owner.
@@ -108,7 +108,7 @@ def collapse_child_rows(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """
     parents = scoped(t, cfg)
     sessions = sessions_with_same_time(t)
-    parents = parents.join(session_stats(sessions), "program_id", "left")
+    parents = parents.join(session_stats(distinct_sessions(t)), "program_id", "left")
     rec_rules = [(n, p) for n, p in record_rules(parents, cfg) if n != "session_too_short"]
     from fieldaudit.operators.findings import fired
     rec = parents.select("program_id", F.col("n_sessions"), fired(rec_rules).alias("__rec"))
