@@ -226,12 +226,15 @@ def sites_assessed(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
 
 
 def partner_geography(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    p = partnerships(t, cfg)
-    cities = ytd_distinct(p, [], "site_city", "cities")
-    counties = ytd_distinct(p, [], "site_county", "counties")
-    return cities.join(counties, "quarter", "full").select(
-        "quarter", F.coalesce("cities", F.lit(0)).cast("bigint").alias("cities"),
-        F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"))
+    """Distinct cities and distinct counties with a partnership, from one pass: each partnership gives
+    a (kind, place) pair per kind, counted per kind and pivoted back to two columns."""
+    kinds = F.array(F.struct(F.lit("cities").alias("kind"), F.col("site_city").alias("place")),
+                    F.struct(F.lit("counties").alias("kind"), F.col("site_county").alias("place")))
+    places = partnerships(t, cfg).select("q", F.inline(kinds))
+    per_kind = ytd_distinct(places, ["kind"], "place", "n")
+    wide = per_kind.groupBy("quarter").pivot("kind", ["cities", "counties"]).agg(F.first("n"))
+    return wide.select("quarter", F.coalesce("cities", F.lit(0)).cast("bigint").alias("cities"),
+                       F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"))
 
 
 def change_adoption_rate(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
