@@ -81,7 +81,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray,
     own = np.minimum(own, len(doc) - 1)
     real = (edge[:-1] >= offsets[:-1][inside][own]) & (edge[:-1] < stop[own]) if len(doc) else np.zeros(len(edge) - 1, bool)
     first, count = edge[:-1][real], np.diff(edge)[real]
-    return first, count, doc[own[real]] if len(doc) else first, gram[anchor[first]], content_hash(data, first, first + count + span - 1)
+    # anchors are minima: hash them anew, so that shards stay even
+    key = wordhash.mix(gram[anchor[first]] + STEP)
+    return first, count, doc[own[real]] if len(doc) else first, key, content_hash(data, first, first + count + span - 1)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
