@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldaudit.llm import contamination, near_duplicates
+from fieldaudit.llm import contamination, licenses, mixing, near_duplicates, quality_rules
+from fieldaudit.llm import personal_data as personal
 from fieldaudit.llm import repeated_spans as spans
 
 
@@ -25,3 +26,23 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(table(spark, root, "documents"))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and the verdict of the quality rules."""
+    return quality_rules.quality_report(table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, by format and by context."""
+    return personal.personal_data(table(spark, root, "documents"))
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """License mentions of every document."""
+    return licenses.license_mentions(table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document in a mix of all sources with tempered weights."""
+    return mixing.mixed(table(spark, root, "documents").select("doc_id", "source"))
