@@ -7,6 +7,7 @@ and which rules apply to it. Rules are ordered: a detection inside one of an ear
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved"
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 ALONE = r"(?<![0-9A-Za-z\x{80}-\x{10FFFF}])%s(?![0-9A-Za-z\x{80}-\x{10FFFF}])"
 
+# Any text that a rule or phrase fits contains one of these, or the word "cc" or "cc0".
+GATES = ["licen", "reserved", "copyright", "domain", "permi", "confidential", "creativecommons",
+         "commons", "gpl", "spdx", "bsd", "apache", "wtfpl", "cecill"]
+
 
 class Rule(NamedTuple):
     """A signature over lower-case words that single spaces separate; ``keyword`` must occur in the text."""
@@ -107,10 +112,9 @@ def license_mentions(docs: DataFrame) -> DataFrame:
     """
     rules = signature_rules()
     text = F.coalesce("text", F.lit(""))
-    gate = "|".join(["licen[cs]", "rights", "copyright", "domain", "permi[st]", "confidential", *(ALONE % k for k in sorted(
-        {r.keyword for r in rules if len(r.keyword) <= 5 or r.keyword in ("unlicense", "creativecommons", "apache", "cecill")}))])
+    mentions = lambda low: reduce(Column.__or__, [F.contains(low, F.lit(g)) for g in GATES]) | (F.contains(low, F.lit("cc")) & low.rlike(ALONE % "cc0?"))
     lowered = F.concat(F.lit(" "), F.regexp_replace(ascii_lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), F.lit(" "))
-    words = F.when(text.rlike(f"(?i){gate}"), F.regexp_replace(lowered, " {2,}", " "))
+    words = F.when(bound(F.lower(text), mentions), F.regexp_replace(lowered, " {2,}", " "))
     found = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), words.alias("words"))
 
     spaces = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from fieldaudit.llm.licenses import BASE, license_mentions, signature_rules
+from fieldaudit.llm.licenses import BASE, GATES, license_mentions, signature_rules
 
 
 def brute(text):
@@ -39,3 +39,8 @@ def test_specific_rules_suppress_the_ones_they_contain(spark):
 
 def test_empty_table(spark):
     assert license_mentions(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_signature_passes_the_gate():
+    for rule in signature_rules():
+        assert any(g in rule.words.replace("[cs]", "c") for g in GATES) or re.search(r"\bcc0?\b", rule.words), rule
