@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldaudit.llm import contamination, licenses, mixing, near_duplicates, quality_rules
+from fieldaudit.llm import contamination, licenses, mixing, near_duplicates, page_text, quality_model, quality_rules, secrets
 from fieldaudit.llm import personal_data as personal
 from fieldaudit.llm import repeated_spans as spans
 
@@ -46,3 +46,18 @@ def license_mentions(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document in a mix of all sources with tempered weights."""
     return mixing.mixed(table(spark, root, "documents").select("doc_id", "source"))
+
+
+def secret_report(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, open or encoded."""
+    return secrets.secret_report(table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    return quality_model.quality_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.page_texts(table(spark, root, "pages"))
