@@ -105,7 +105,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     labels = component_labels(links(nodes.select("fingerprint"), max_distance))
     linked = nodes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     linked = linked.withColumn("label", F.coalesce("label", "fingerprint"))
-    lowest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    lowest = stored(linked.groupBy("label").agg(F.min("first_id").alias("component_id")))
     member = stored(linked.join(lowest, "label").select("fingerprint", "component_id"))
     return prints.join(member, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
