@@ -3,7 +3,7 @@ drift, and export-folder completeness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,47 +29,43 @@ def table_diff(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     r = right.select(F.col(key).alias("__rk"), *[F.col(c).alias(f"r__{c}") for c in cols], F.lit(True).alias("__r"))
     j = l.join(r, F.col("__k").eqNullSafe(F.col("__rk")), "full")
     k = F.coalesce(F.col("__k"), F.col("__rk")).cast("string")
-    changes = F.array_compact(F.array(*[
+    text = F.lit(None).cast("string")
+    change = lambda kind, column, left, right: F.struct(column.alias("column_name"), F.lit(kind).alias("change"), left.alias("left_value"), right.alias("right_value"))
+    cells = F.array_compact(F.array(*[
         F.when(~F.col(f"l__{c}").eqNullSafe(F.col(f"r__{c}")),
-               F.struct(F.lit(c).alias("column_name"), _as_text(F.col(f"l__{c}"), ltypes[c]).alias("left_value"),
-                        _as_text(F.col(f"r__{c}"), ltypes[c]).alias("right_value")))
+               change("changed", F.lit(c), _as_text(F.col(f"l__{c}"), ltypes[c]), _as_text(F.col(f"r__{c}"), ltypes[c])))
         for c in cols]))
-    matched = j.filter(F.col("__l") & F.col("__r")).select(k.alias("key"), F.explode(changes).alias("x")).select(
-        "key", "x.column_name", F.lit("changed").alias("change"), "x.left_value", "x.right_value")
-    removed = j.filter(F.col("__r").isNull()).select(k.alias("key"), F.lit(None).cast("string").alias("column_name"),
-                                                     F.lit("removed").alias("change"), F.lit(None).cast("string").alias("left_value"),
-                                                     F.lit(None).cast("string").alias("right_value"))
-    added = j.filter(F.col("__l").isNull()).select(k.alias("key"), F.lit(None).cast("string").alias("column_name"),
-                                                   F.lit("added").alias("change"), F.lit(None).cast("string").alias("left_value"),
-                                                   F.lit(None).cast("string").alias("right_value"))
-    return matched.unionByName(removed).unionByName(added)
-
-
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, position, column_name, data_type, non_null) for every column, from one aggregate."""
-    fields = df.schema.fields
-    counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
-    items = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                               F.lit(f.dataType.simpleString()).alias("data_type"),
-                               F.col(f"c{i}").cast("bigint").alias("non_null")) for i, f in enumerate(fields)])
-    return counts.select(F.lit(table_name).alias("table_name"), F.inline(items))
-
-
-def schema_drift(profile: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Compare current columns (a ``column_profile``) with a baseline (table_name, position,
-    column_name): 'added', 'removed', 'moved' (position changed) or 'emptied' (present but all null).
-    Unchanged columns are not reported."""
+    found = (F.when(F.col("__r").isNull(), F.array(change("removed", text, text, text)))
+             .when(F.col("__l").isNull(), F.array(change("added", text, text, text))).otherwise(cells))
+    return j.select(k.alias("key"), F.explode(found).alias("x")).select("key", "x.*")
+
+
+def file_layout(spark: SparkSession, path: str, table_name: str) -> DataFrame:
+    """(table_name, position, column_name, data_type) of a Parquet table as its files state them.
+
+    Only file metadata is read, and no declared schema stands between, so new and missing columns show.
+    """
+    fields = spark.read.option("mergeSchema", "true").parquet(path).schema.fields
+    return spark.createDataFrame([(table_name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+                                 "table_name string, position int, column_name string, data_type string")
+
+
+def schema_drift(layout: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Compare current columns (``file_layout``) with a baseline (table_name, position, column_name):
+    'added', 'removed' or 'moved'. A column has moved if its place among the columns that both layouts
+    have differs, so one new column doesn't move all that follow it. Unchanged columns are not reported."""
     b = baseline.select("table_name", "column_name", F.col("position").alias("baseline_position"))
-    j = profile.join(b, ["table_name", "column_name"], "full")
+    j = layout.join(b, ["table_name", "column_name"], "full")
+    shared = F.col("position").isNotNull() & F.col("baseline_position").isNotNull()
+    place = lambda c: F.row_number().over(Window.partitionBy("table_name", shared).orderBy(c))
     status = (F.when(F.col("baseline_position").isNull(), F.lit("added"))
               .when(F.col("position").isNull(), F.lit("removed"))
-              .when(F.col("position") != F.col("baseline_position"), F.lit("moved"))
-              .when(F.col("non_null") == 0, F.lit("emptied")))
+              .when(place("position") != place("baseline_position"), F.lit("moved")))
     return j.withColumn("status", status).filter(F.col("status").isNotNull()).select(
         "table_name", "column_name", "status", "baseline_position", "position")
 
 
-def codebook(df: DataFrame, module: str, exported_at, max_values: int | None = None) -> DataFrame:
+def codebook(df: DataFrame, module: str, exported_at) -> DataFrame:
     """A data dictionary of one module as rows (module, _row, field, attribute, value): first an
     'export_timestamp' cell, then each column's type and each distinct value of its text columns."""
     head = df.sparkSession.createDataFrame([(module, 0, "", "export_timestamp", str(exported_at))],

@@ -293,7 +293,7 @@ def quarterly_evaluation(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
 
 def write_evaluation(t, out_root: str, cfg: ReportConfig = ReportConfig()) -> None:
     """Write the five report tables partitioned by fiscal year and quarter."""
-    from fieldaudit.sources.sinks import write_partitioned
+    from fieldaudit.sources.sinks import write_period
     for name, df in metric_tables(t, cfg).items():
-        df = df.filter(F.col("quarter") <= cfg.report_quarter).withColumn("fiscal_year", F.lit(cfg.fiscal_year))
-        write_partitioned(df, f"{out_root}/{name}", ["fiscal_year", "quarter"])
+        df = df.filter(F.col("quarter") <= cfg.report_quarter)
+        write_period(df, f"{out_root}/{name}", {"fiscal_year": cfg.fiscal_year}, ("quarter",))

@@ -17,15 +17,19 @@ from fieldaudit.operators.sites import expand_parent_sites
 
 
 def activity_sites(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """(site_id, site_name, kind, source_id, unit_label) of SNAP-Ed program activities and indirect
-    channels, moved from parent sites to their active child sites."""
+    """(site_id, site_name, kind, source_id, unit_label) of the earliest SNAP-Ed program activity and
+    indirect activity per site, moved from parent sites to their active child sites.
+
+    Each recorded site is reduced to its earliest records before parents are expanded, so the rows grow
+    with sites and their children, not with activities."""
     pa = exclude_test_records(t.program_activities.filter(area_is("program_areas", cfg.snap_area)), "name", cfg, site_col=None)
     pa = pa.select("site_id", "site_name", F.lit("pa").alias("kind"), F.col("program_id").alias("source_id"),
                    F.col("unit").alias("unit_label"))
     ia = exclude_test_records(t.indirect_activities.filter(area_is("program_area", cfg.snap_area)), "title", cfg, site_col=None)
     ch = t.channels.join(ia.select("activity_id", F.col("unit").alias("unit_label")), "activity_id").select(
         "site_id", "site_name", F.lit("ia").alias("kind"), F.col("activity_id").alias("source_id"), "unit_label")
-    rows = expand_parent_sites(pa.unionByName(ch), t.sites, site_zip=None)
+    first = pa.unionByName(ch).groupBy("site_id", "site_name", "kind").agg(F.min(F.struct("source_id", "unit_label")).alias("first"))
+    rows = expand_parent_sites(first.select("site_id", "site_name", "kind", "first.*"), t.sites, site_zip=None)
     return rows.filter(F.col("site_id").isNotNull() & ~F.coalesce(F.col("site_name").isin(*cfg.placeholder_sites), F.lit(False)))
 
 
@@ -87,6 +91,5 @@ def drafts(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
 
 
 def write_drafts(t, out_root: str, cfg: ReportConfig = ReportConfig()) -> None:
-    from fieldaudit.sources.sinks import write_partitioned
-    write_partitioned(drafts(t, cfg).withColumn("fiscal_year", F.lit(cfg.fiscal_year)),
-                      f"{out_root}/partnership_drafts", ["fiscal_year", "agency", "kind"])
+    from fieldaudit.sources.sinks import write_period
+    write_period(drafts(t, cfg), f"{out_root}/partnership_drafts", {"fiscal_year": cfg.fiscal_year}, ("agency", "kind"))

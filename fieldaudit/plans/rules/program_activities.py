@@ -119,19 +119,22 @@ def collapse_child_rows(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     srules = session_rules(cfg)
     child_rules = [(n, p) for n, p in srules if n in CHILD_FLAGS]
     # Rows sharing a session id carry the union of their flags.
-    rows = sessions.select("program_id", "session_id", fired(srules).alias("__s"), fired(child_rules).alias("__c")) \
+    flagged = sessions.select("program_id", "session_id", fired(srules).alias("__s"), fired(child_rules).alias("__c")) \
         .groupBy("program_id", "session_id").agg(
             F.array_distinct(F.flatten(F.collect_list("__s"))).alias("__s"),
-            F.array_distinct(F.flatten(F.collect_list("__c"))).alias("__c")) \
-        .join(rec.select("program_id", "__rec"), "program_id") \
-        .select("program_id", "session_id",
-                F.size(F.array_distinct(F.concat("__s", "__rec"))).alias("n_flags"),
-                (F.size("__c") > 0).alias("__child"))
-    rows = rows.filter(F.col("n_flags") > 0)
-    clean_first = rows.filter(~F.col("__child")).groupBy("program_id").agg(F.min("session_id").alias("__first"))
-    kept = rows.join(clean_first, "program_id", "left").filter(
-        F.col("__child") | (F.col("session_id") == F.col("__first")))
-    return kept.select("program_id", "session_id", F.col("n_flags").cast("int")).unionByName(
+            F.array_distinct(F.flatten(F.collect_list("__c"))).alias("__c"))
+    # The clean row to keep is known per activity before sessions meet it: any session without a child flag
+    # where the activity itself is flagged, else one that has a flag of its own. So the only join of session
+    # rows is the last step, and a very large activity can be split.
+    clean = F.size("__c") == 0
+    firsts = flagged.groupBy("program_id").agg(
+        F.min(F.when(clean, F.col("session_id"))).alias("__any"),
+        F.min(F.when(clean & (F.size("__s") > 0), F.col("session_id"))).alias("__own"))
+    activity = rec.join(firsts, "program_id").select(
+        "program_id", "__rec", F.when(F.size("__rec") > 0, F.col("__any")).otherwise(F.col("__own")).alias("__first"))
+    n_flags = F.size(F.array_distinct(F.concat("__s", "__rec")))
+    kept = flagged.join(activity, "program_id").filter((n_flags > 0) & ((F.size("__c") > 0) | (F.col("session_id") == F.col("__first"))))
+    return kept.select("program_id", "session_id", n_flags.cast("int").alias("n_flags")).unionByName(
         sessionless.filter(F.col("n_flags") > 0).select("program_id", "session_id", F.col("n_flags").cast("int")))
 
 

@@ -110,7 +110,7 @@ def agency_scorecard(t, card: DataFrame, agency: str, cfg: ReportConfig = Report
 
 def write_scorecards(t, card: DataFrame, out_root: str, cfg: ReportConfig = ReportConfig()) -> None:
     """One ordered scorecard per agency under the window's end date."""
-    from fieldaudit.sources.sinks import write_partitioned
+    from fieldaudit.sources.sinks import write_period
     for agency in ("Extension", "CPHP"):
-        df = agency_scorecard(t, card, agency, cfg).withColumn("window_end", F.lit(cfg.window_end))
-        write_partitioned(df.coalesce(1), f"{out_root}/staff_scorecard/agency={agency}", ["window_end"])
+        df = agency_scorecard(t, card, agency, cfg)
+        write_period(df.coalesce(1), f"{out_root}/staff_scorecard/agency={agency}", {"window_end": cfg.window_end})

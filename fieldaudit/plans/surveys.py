@@ -55,8 +55,8 @@ def summary(spark: SparkSession, t, cfg: ReportConfig = ReportConfig()) -> DataF
 
 
 def write_compliance(spark: SparkSession, t, out_root: str, cfg: ReportConfig = ReportConfig()) -> None:
-    from fieldaudit.sources.sinks import write_partitioned
-    q = F.lit(f"{cfg.fiscal_year}Q{cfg.survey_quarter}")
-    write_partitioned(owing(t, cfg).withColumn("period", q), f"{out_root}/owing_coalitions", ["period"])
-    write_partitioned(unknown_coalition(t, cfg).withColumn("period", q), f"{out_root}/unmatched_responses", ["period"])
-    write_partitioned(summary(spark, t, cfg).withColumn("period", q), f"{out_root}/survey_summary", ["period"])
+    from fieldaudit.sources.sinks import write_period
+    period = {"period": f"{cfg.fiscal_year}Q{cfg.survey_quarter}"}
+    write_period(owing(t, cfg), f"{out_root}/owing_coalitions", period)
+    write_period(unknown_coalition(t, cfg), f"{out_root}/unmatched_responses", period)
+    write_period(summary(spark, t, cfg), f"{out_root}/survey_summary", period)

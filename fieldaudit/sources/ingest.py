@@ -11,13 +11,14 @@ their reason. Rerunning a date overwrites only that date's partition.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldaudit.sources.schemas import COPIES_BY, EXPORT_TABLES, REQUIRED, SCHEMAS, UNIQUE_FIRST_COLUMN
-from fieldaudit.sources.sinks import write_partitioned
+from fieldaudit.sources.sinks import write_period
 from fieldaudit.sources.tables import Tables
 
 
@@ -50,24 +51,29 @@ def validate(df: DataFrame, table: str, within: tuple[str, ...] = ()) -> DataFra
     return rows.select(*df.columns, "_copies", "reject_reason")
 
 
+def count_rows(validated: DataFrame, table: str) -> DataFrame:
+    """Rows read, accepted and quarantined of one validated table (exact copies dropped are in neither)."""
+    return validated.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.count_if(F.col("reject_reason").isNull()).cast("bigint").alias("rows_accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rows_quarantined"),
+    ).select(F.lit(table).alias("table_name"), "*")
+
+
 def ingest_counts(t: Tables, tables=EXPORT_TABLES) -> DataFrame:
-    """Per table: rows read, accepted and quarantined (exact copies dropped are in neither)."""
-    parts = []
-    for name in tables:
-        v = validate(t.table(name), name)
-        parts.append(v.agg(
-            F.sum("_copies").alias("rows_read"),
-            F.count_if(F.col("reject_reason").isNull()).alias("rows_accepted"),
-            F.sum(F.when(F.col("reject_reason").isNotNull(), F.col("_copies"))).alias("__rejected_inputs"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("__rejected_rows"),
-        ).select(F.lit(name).alias("table_name"),
-                 F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-                 F.col("rows_accepted").cast("bigint"),
-                 F.col("__rejected_rows").cast("bigint").alias("rows_quarantined")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The counts of every table of an export."""
+    return reduce(DataFrame.unionByName, [count_rows(validate(t.table(name), name), name) for name in tables])
+
+
+def land(rows: DataFrame, table: str, landing_root: str, export_date: dt.date) -> tuple:
+    """Validate one table's rows of one date, replace that date's accepted and quarantined rows, and return the counts."""
+    checked = validate(rows, table).persist()  # validated once for both writes and the counts
+    day = {"export_date": export_date}
+    write_period(checked.filter(F.col("reject_reason").isNull()).drop("_copies", "reject_reason"), f"{landing_root}/{table}", day)
+    write_period(checked.filter(F.col("reject_reason").isNotNull()), f"{landing_root}/_quarantine/{table}", day)
+    counts = tuple(count_rows(checked, table).first())
+    checked.unpersist()
+    return counts
 
 
 def land_export(spark: SparkSession, export_root: str, landing_root: str, export_date: dt.date,
@@ -78,16 +84,8 @@ def land_export(spark: SparkSession, export_root: str, landing_root: str, export
     reason to ``<landing_root>/_quarantine/<table>/export_date=<date>``.
     """
     t = Tables(spark, export_root)
-    day = F.lit(export_date)
-    for name in tables:
-        v = validate(t.table(name), name).withColumn("export_date", day)
-        # Persist the validated rows once so the two writes don't re-read and re-validate the export.
-        v = v.persist()
-        write_partitioned(v.filter(F.col("reject_reason").isNull()).drop("_copies", "reject_reason"),
-                          f"{landing_root}/{name}", ["export_date"])
-        write_partitioned(v.filter(F.col("reject_reason").isNotNull()), f"{landing_root}/_quarantine/{name}", ["export_date"])
-        v.unpersist()
-    return ingest_counts(t, tables)
+    counts = [land(t.table(name), name, landing_root, export_date) for name in tables]
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_accepted bigint, rows_quarantined bigint")
 
 
 def read_landed(spark: SparkSession, landing_root: str, table: str, export_date: dt.date) -> DataFrame:

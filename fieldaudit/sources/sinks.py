@@ -1,7 +1,7 @@
-"""Report sinks: one dataset per report table, partitioned by its period.
+"""Report sinks: one dataset per report table, with a folder for every period.
 
-Writes use dynamic partition overwrite, so rerunning a period replaces that period's partitions
-and leaves every other period untouched.
+A write replaces its period's folder as a whole, so a rerun leaves nothing of the earlier run behind,
+also where it has fewer partitions or no rows, and never touches another period.
 """
 
 from __future__ import annotations
@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
+def write_period(df: DataFrame, path: str, period: dict[str, object], partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+    """Write ``df`` as the given period (``{column: value}``) of the dataset at ``path``.
+
+    Readers of ``path`` see the period's columns as partition columns. ``partition_by`` splits the rows further.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{column}={value}" for column, value in period.items())])
+    (df.drop(*period).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).format(fmt).save(folder))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -1,33 +1,28 @@
 """Stream new export folders into the validated landing tables.
 
 Exports arrive as ``<incoming>/export_date=<YYYY-MM-DD>/<table>.parquet``. One file-source stream per
-table picks up new files; each micro-batch is validated per export date and written with dynamic
-partition overwrite, so a replayed batch after a failure rewrites the same partitions instead of
-appending twice.
+table picks up new files. Every date that a micro-batch touches is landed anew from all files that have
+arrived for it, so a date may come in several files and batches, late ones included, and a batch replayed
+after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldaudit.session import checkpoint_dir
-from fieldaudit.sources.ingest import validate
+from fieldaudit.sources.ingest import land
 from fieldaudit.sources.schemas import EXPORT_TABLES, SCHEMAS
-from fieldaudit.sources.sinks import write_partitioned
 
 
-def _landing_batch(table: str, landing_root: str):
-    def land(batch: DataFrame, batch_id: int) -> None:
-        v = validate(batch, table, within=("export_date",)).persist()
-        write_partitioned(v.filter(F.col("reject_reason").isNull()).drop("_copies", "reject_reason"),
-                          f"{landing_root}/{table}", ["export_date"])
-        write_partitioned(v.filter(F.col("reject_reason").isNotNull()), f"{landing_root}/_quarantine/{table}",
-                          ["export_date"])
-        v.unpersist()
-    return land
+def _landing_batch(table: str, incoming: str, landing_root: str):
+    def land_dates(batch: DataFrame, batch_id: int) -> None:
+        for day in [r.export_date for r in batch.select("export_date").distinct().collect()]:
+            arrived = batch.sparkSession.read.schema(SCHEMAS[table]).parquet(f"{incoming}/export_date={day}/{table}.parquet")
+            land(arrived, table, landing_root, day)
+    return land_dates
 
 
 def start_landing(spark: SparkSession, incoming: str, landing_root: str, tables=EXPORT_TABLES,
@@ -49,7 +44,7 @@ def start_landing(spark: SparkSession, incoming: str, landing_root: str, tables=
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(f"{incoming.rstrip('/')}/export_date=*/{table}.parquet")
-        writer = stream.writeStream.foreachBatch(_landing_batch(table, landing_root)).option(
+        writer = stream.writeStream.foreachBatch(_landing_batch(table, incoming.rstrip('/'), landing_root)).option(
             "checkpointLocation", f"{ckpt.rstrip('/')}/landing/{table}").queryName(f"landing_{table}")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         queries.append(writer.start())
