@@ -99,10 +99,43 @@ def mask_metric(df: DataFrame, col: str, id_col: str, salt: str) -> DataFrame:
     return df.withColumn(col, masked.cast(df.schema[col].dataType))
 
 
+def first_user(mapping: DataFrame, old: str, new: str) -> DataFrame:
+    """``__old`` to ``__new``, one row per old value: that of the smallest ``user_id`` if several users share it."""
+    return mapping.filter(F.col(old).isNotNull()).groupBy(F.col(old).alias("__old")).agg(F.min_by(new, "user_id").alias("__new"))
+
+
+def replace_owner(df: DataFrame, name_col: str, email_col: str, users_map: DataFrame) -> DataFrame:
+    """Replace a record's owner name and email by those of one user: the email's, else the name's.
+
+    Values that belong to no known user are redacted; nulls stay null.
+    """
+    fake = F.struct("user_id", "fake_full_name", "fake_email")
+    people = users_map.withColumn("fake", fake).withColumn("old_email", F.lower(F.trim("old_email")))
+    by_email = first_user(people, "old_email", "fake").select(F.col("__old").alias("__e"), F.col("__new").alias("__by_email"))
+    by_name = first_user(people, "old_full_name", "fake").select(F.col("__old").alias("__n"), F.col("__new").alias("__by_name"))
+    out = df.join(by_email, F.lower(F.trim(email_col)) == F.col("__e"), "left").join(by_name, F.col(name_col) == F.col("__n"), "left")
+    user = F.coalesce("__by_email", "__by_name")
+    masked = lambda col, value: F.when(F.col(col).isNotNull(), F.coalesce(user[value], F.lit(REDACTED))).alias(col)
+    new = {name_col: masked(name_col, "fake_full_name"), email_col: masked(email_col, "fake_email")}
+    return out.select(*[new.get(c, F.col(c)) for c in df.columns])
+
+
+def mask_members(coalitions: DataFrame, fake_sites: DataFrame) -> DataFrame:
+    """Give coalition members neutral names and the fake names of their sites; order and all other fields stay."""
+    sites = fake_sites.select(F.col("site_id").alias("__sid"), "fake_name")
+    one = coalitions.select("coalition_id", F.posexplode("members").alias("__pos", "__m"))
+    masked = one.join(sites, F.col("__m.site_id") == F.col("__sid"), "left").withColumn(
+        "__m", F.col("__m").withField("name", F.concat(F.lit("Member "), F.coalesce(F.col("__m.member_id").cast("string"), F.lit("")))).withField("site_name", F.col("fake_name")))
+    lists = masked.groupBy("coalition_id").agg(F.array_sort(F.collect_list(F.struct("__pos", "__m"))).alias("__l"))
+    out = coalitions.join(lists, "coalition_id", "left")
+    members = F.when(F.size("members") > 0, F.transform("__l", lambda x: x["__m"])).otherwise(F.col("members"))
+    return out.withColumn("members", members).select(*coalitions.columns)
+
+
 def replace_values(df: DataFrame, col: str, mapping: DataFrame, old: str, new: str, redact: bool = True) -> DataFrame:
     """Replace whole values of ``col`` through ``mapping`` (old -> new); an unmatched non-null value
     is redacted. Parentheses around names are removed before matching."""
-    m = mapping.select(F.col(old).alias("__old"), F.col(new).alias("__new")).dropDuplicates(["__old"])
+    m = first_user(mapping, old, new)
     key = F.trim(F.regexp_replace(F.col(col), r"[()]", ""))
     out = df.withColumn("__key", key).join(m, F.col("__key") == F.col("__old"), "left")
     value = F.when(F.col(col).isNull(), F.lit(None)).when(F.col("__new").isNotNull(), F.col("__new"))
@@ -113,7 +146,7 @@ def replace_values(df: DataFrame, col: str, mapping: DataFrame, old: str, new: s
 def replace_list(df: DataFrame, col: str, id_cols: list[str], mapping: DataFrame, old: str, new: str) -> DataFrame:
     """Replace each entry of an array column through ``mapping``, keeping entry order; unknown
     entries are redacted. Entries are exploded with their position, joined, and re-assembled per row."""
-    m = mapping.select(F.col(old).alias("__old"), F.col(new).alias("__new")).dropDuplicates(["__old"])
+    m = first_user(mapping, old, new)
     ids = df.select(*id_cols, F.posexplode(col).alias("__pos", "__v"))
     mapped = ids.join(m, F.col("__v") == F.col("__old"), "left").select(
         *id_cols, "__pos", F.when(F.col("__v").isNull(), F.lit(None)).otherwise(
@@ -157,24 +190,27 @@ POLICIES: dict[str, MaskPolicy] = {
                                      metrics=("participants_total",)),
     "indirect_activities": MaskPolicy("activity_id", "Indirect Activities", AUDIT_NAMES, AUDIT_EMAILS,
                                       site_names=(), texts=("title",)),
-    "channels": MaskPolicy("channel_id", "Intervention Channels", user_lists=(), texts=("activity", "description", "site_address")),
+    "channels": MaskPolicy("channel_id", "Intervention Channels", user_lists=(), texts=("activity", "description", "site_address"),
+                           metrics=("reach", "newly_reached")),
     "coalitions": MaskPolicy("coalition_id", "Coalitions", AUDIT_NAMES, AUDIT_EMAILS, site_names=(),
-                             texts=("coalition_name", "action_plan_name")),
+                             texts=("coalition_name", "action_plan_name"), metrics=("number_of_members",)),
     "partnerships": MaskPolicy("partnership_id", "Partnerships", AUDIT_NAMES, AUDIT_EMAILS,
                                texts=("partnership_name", "action_plan_name", "site_address")),
-    "pse_activities": MaskPolicy("pse_id", "PSE Site Activities", AUDIT_NAMES, AUDIT_EMAILS, texts=("name",)),
+    "pse_activities": MaskPolicy("pse_id", "PSE Site Activities", AUDIT_NAMES, AUDIT_EMAILS, texts=("name",), metrics=("total_reach",)),
     "survey_responses": MaskPolicy("response_id", "Coalition Survey", (), AUDIT_EMAILS, user_lists=(), site_names=(),
                                    texts=("coalition_name",)),
-    "sessions": MaskPolicy("session_id", "Sessions", user_lists=(), site_names=()),
+    "sessions": MaskPolicy("session_id", "Sessions", user_lists=(), site_names=(), metrics=("num_participants",)),
 }
 
 
 def mask_table(df: DataFrame, policy: MaskPolicy, users_map: DataFrame, fake_sites: DataFrame, salt: str) -> DataFrame:
     out = df
-    for c in policy.user_names:
+    if policy.user_names and policy.user_emails:
+        out = replace_owner(out, policy.user_names[0], policy.user_emails[0], users_map)
+    for c in policy.user_names if not policy.user_emails else ():
         out = replace_values(out, c, users_map, "old_full_name", "fake_full_name")
-    for c in policy.user_emails:
-        m = users_map.select(F.lower(F.trim("old_email")).alias("old_email"), "fake_email")
+    for c in policy.user_emails if not policy.user_names else ():
+        m = users_map.select("user_id", F.lower(F.trim("old_email")).alias("old_email"), "fake_email")
         out = out.withColumn(c, F.lower(F.trim(c)))
         out = replace_values(out, c, m, "old_email", "fake_email")
     for c in policy.user_lists:
@@ -183,6 +219,8 @@ def mask_table(df: DataFrame, policy: MaskPolicy, users_map: DataFrame, fake_sit
         out = propagate_site_names(out, fake_sites, "site_id", c)
     for c in policy.texts:
         out = mask_text(out, policy.label, policy.id_col, c)
+    if "members" in df.columns:
+        out = mask_members(out, fake_sites)
     for c in policy.metrics:
         out = mask_metric(out, c, policy.id_col, salt)
     return out.drop(*policy.drop).select(*[c for c in df.columns if c not in policy.drop])
@@ -201,11 +239,8 @@ def mask_sites(sites: DataFrame, fake_sites: DataFrame, users_map: DataFrame) ->
         "contact_phone": F.lit(None).cast("string"),
     })
     out = out.select(*sites.columns)
-    out = replace_values(out, "created_by", users_map, "old_full_name", "fake_full_name")
-    out = replace_values(out, "modified_by", users_map, "old_full_name", "fake_full_name")
-    m = users_map.select(F.lower(F.trim("old_email")).alias("old_email"), "fake_email")
-    out = out.withColumn("created_by_email", F.lower(F.trim("created_by_email")))
-    return replace_values(out, "created_by_email", m, "old_email", "fake_email").select(*sites.columns)
+    out = replace_owner(out, "created_by", "created_by_email", users_map)
+    return replace_values(out, "modified_by", users_map, "old_full_name", "fake_full_name").select(*sites.columns)
 
 
 def _shared(df: DataFrame) -> DataFrame:
@@ -238,6 +273,13 @@ def deidentify_dataset(t, salt: str) -> dict[str, DataFrame]:
     return out
 
 
+def write_masked(t, out_root: str, salt: str) -> None:
+    """Write the masked copy of every table to ``<out_root>/<table>.parquet``, the layout of an export folder."""
+    from fieldaudit.sources.sinks import write_table
+    for name, df in deidentify_dataset(t, salt).items():
+        write_table(df, f"{out_root}/{name}.parquet")
+
+
 def leak_report(t, masked: dict[str, DataFrame]) -> DataFrame:
     """Per masked table: rows, and rows whose owner email or owner name is still a real user's."""
     emails = t.users.select(F.lower(F.trim("email")).alias("__e")).distinct()
