@@ -344,6 +344,12 @@ def deidentify_dataset(spark, root) -> DataFrame:
 
 
 
+def workbook_ingest(spark, root) -> DataFrame:
+    """Data rows of all spreadsheets in the export archive, by column name."""
+    from fieldaudit.sources.workbooks import land_archive
+    return land_archive(spark.read.parquet(f"{root}/workbooks.parquet"))
+
+
 def partnership_drafts(spark, root) -> DataFrame:
     return gaps_plan.drafts(_t(spark, root), CFG)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -81,15 +82,15 @@ def _parse_batches(batches):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
-        out = {"path": [], "sheet": [], "_row": [], "cells": []}
         for path, content in zip(paths, contents):
+            out = {"path": [], "sheet": [], "_row": [], "cells": []}
             for sheet, r, cells in parse_workbook(content):
                 out["path"].append(path)
                 out["sheet"].append(sheet)
                 out["_row"].append(r)
                 out["cells"].append(cells)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("path", pa.string()), ("sheet", pa.string()), ("_row", pa.int64()), ("cells", pa.list_(pa.string()))]))
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("path", pa.string()), ("sheet", pa.string()), ("_row", pa.int64()), ("cells", pa.list_(pa.string()))]))
 
 
 def read_cells(spark: SparkSession, path_glob: str) -> DataFrame:
@@ -105,9 +106,8 @@ def _header_rows(batches, sentinel: str | None, filler: str):
     schema = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("_row", pa.int64()),
                         ("cells", pa.list_(pa.string())), ("header", pa.list_(pa.string()))])
     for batch in batches:
-        out = {"path": [], "sheet": [], "_row": [], "cells": [], "header": []}
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            headers = {}
+            out, headers = {"path": [], "sheet": [], "_row": [], "cells": [], "header": []}, {}
             for sheet, r, cells in parse_workbook(content):
                 header = headers.get(sheet)
                 if header is None:
@@ -119,7 +119,7 @@ def _header_rows(batches, sentinel: str | None, filler: str):
                 out["_row"].append(r)
                 out["cells"].append(cells)
                 out["header"].append(header)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def read_sheet_rows(spark: SparkSession, path_glob: str, sentinel: str | None = None,
@@ -137,6 +137,58 @@ def read_sheet_rows(spark: SparkSession, path_glob: str, sentinel: str | None =
     return files.mapInArrow(lambda it: _header_rows(it, sentinel, filler), schema)
 
 
+def header_place(rows: list[list[str | None]], filler: str = "^Column[0-9]*$") -> int | None:
+    """Index of a sheet's header: the first row with the most different texts that are no numbers.
+
+    Titles and notes above a header fill fewer cells, and data rows hold numbers or gaps.
+    """
+    def names(row: list[str | None]) -> int:
+        return len({c.strip() for c in row if c and c.strip() and not re.fullmatch(r"[-+0-9.eE]+|TRUE|FALSE", c.strip())})
+
+    counts = [names(row) for row in rows]
+    return counts.index(max(counts)) if any(counts) else None
+
+
+def land_archive(archive: DataFrame, filler: str = "^Column[0-9]*$") -> DataFrame:
+    """Every data row of every sheet of an archive table (``workbook_id``, ``file_name``, ``exported``,
+    ``content`` as Base64 text).
+
+    Adds ``sheet``, ``row`` (from 0) and ``values``, the row's filled cells by the name above them; unnamed and
+    filler columns are left out. A workbook that is missing or can't be read gives one row with ``error``.
+    Workbooks are parsed one at a time within each task.
+    """
+    _ship_by_value()
+    schema = pa.schema([("workbook_id", pa.int64()), ("file_name", pa.string()), ("exported", pa.timestamp("us")), ("sheet", pa.string()),
+                        ("row", pa.int64()), ("values", pa.map_(pa.string(), pa.string())), ("error", pa.string())])
+
+    def rows_of(content: bytes | None):
+        try:
+            sheets: dict[str, list] = {}
+            for sheet, number, cells in parse_workbook(content or b""):
+                sheets.setdefault(sheet, []).append((number, cells))
+        except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, zlib.error) as e:
+            yield None, None, [], "missing" if content is None else type(e).__name__
+            return
+        for sheet, rows in sheets.items():
+            at = header_place([cells for _, cells in rows])
+            header = [] if at is None else [c.strip() if c and c.strip() and not re.search(filler, c.strip()) else None for c in rows[at][1]]
+            for number, cells in rows[at + 1:] if header else ():
+                values = [(name, c) for name, c in zip(header, cells) if name and c is not None]
+                if values:
+                    yield sheet, number, values, None
+
+    def parse(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                book, name, exported, content = (batch.column(k)[i].as_py() for k in range(4))
+                rows = [(book, name, exported, *row) for row in rows_of(content)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    return archive.select("workbook_id", "file_name", "exported", F.expr("try_to_binary(content, 'base64')").alias("content")).mapInArrow(
+        parse, "workbook_id long, file_name string, exported timestamp_ntz, sheet string, row long, values map<string,string>, error string")
+
+
 def _ship_by_value() -> None:
     """Send this module's parser to Python workers by value, so workers need not import the package."""
     import sys

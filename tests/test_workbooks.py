@@ -4,6 +4,7 @@ The workbook contents below are made up for the test: a title line above the hea
 header cell, missing cells, shared strings, day-serial dates and a sheet without the sentinel.
 """
 
+import base64
 import io
 import os
 import zipfile
@@ -81,3 +82,12 @@ def test_sheet_rows_are_typed_by_header_name(spark, tmp_path):
     got = sorted((r.session_id, str(r.start_date), r.num_participants) for r in out.collect())
     assert got == [(1, "2024-01-01", 12), (2, "None", None), (3, "2024-01-02", 0), (4, "None", 7),
                    (5, "2024-01-03", None)]
+
+
+def test_archive_rows_lie_under_their_header_wherever_it_is(spark):
+    book = _workbook({"Staff": [["Partner staff", None, "Name"], ["Name", "Column1", "E-mail", None, "Since"], ["Ann Example", "x", "ann@mail.example", "y", 44327]]})
+    encoded = base64.b64encode(book).decode()
+    rows = [(1, "a.xlsx", None, encoded), (2, "b.xlsx", None, encoded[:200]), (3, None, None, None), (4, "d.xlsx", None, "no base64!")]
+    got = workbooks.land_archive(spark.createDataFrame(rows, "workbook_id long, file_name string, exported timestamp_ntz, content string")).collect()
+    assert [(r.workbook_id, r.sheet, r["values"]) for r in got if not r.error] == [(1, "Staff", {"Name": "Ann Example", "E-mail": "ann@mail.example", "Since": "44327"})]
+    assert sorted(r.workbook_id for r in got if r.error) == [2, 3, 4]
