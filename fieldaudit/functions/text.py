@@ -33,6 +33,11 @@ def clean_email(c) -> Column:
     return F.lower(F.trim(col(c)))
 
 
+def escape_html(c) -> Column:
+    """Text as HTML shows it literally."""
+    return F.replace(F.replace(col(c), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+
+
 def strip_unit_label(c) -> Column:
     """Remove the ' (County)', ' (District)' and 'Unit ' decorations of a raw unit label."""
     out = col(c)

@@ -300,6 +300,10 @@ def unauthorized_creators(spark, root) -> DataFrame:
     return sites_report.unauthorized_creators(_t(spark, root), CFG)
 
 
+def site_creator_outbox(spark, root) -> DataFrame:
+    return sites_report.creator_outbox(_t(spark, root), CFG)
+
+
 def intervention_mismatch(spark, root) -> DataFrame:
     return mismatch.intervention_mismatch(_t(spark, root), CFG)
 
