@@ -6,6 +6,8 @@ periods.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,13 @@ from fieldaudit.operators.scope import exclude_test_records as _exclude_test_rec
 from fieldaudit.operators.sites import expand_parent_sites as _expand_parent_sites
 from fieldaudit.operators.units import county_to_unit as _county_to_unit
 from fieldaudit.plans import corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
-from fieldaudit.plans import scorecard, sites_report, surveys
+from fieldaudit.plans import progress, scorecard, sites_report, surveys
+from fieldaudit.plans.duplicate_sites import duplicate_sites as _duplicate_sites
 from fieldaudit.plans.rules import coalitions, indirect, partnerships, program_activities, pse
+from fieldaudit.session import shared_folder
 from fieldaudit.sources.ingest import ingest_counts
 from fieldaudit.sources.tables import Tables
+from fieldaudit.streaming.sessions import monthly_attendance, start_session_landing
 
 CFG = ReportConfig()
 DEFAULT_SALT = "fieldaudit"
@@ -82,6 +87,28 @@ def survey_compliance(spark, root) -> DataFrame:
     return surveys.owing(_t(spark, root), CFG)
 
 
+def survey_outbox(spark, root) -> DataFrame:
+    return outbox.survey_outbox(_t(spark, root), CFG)
+
+
+def correction_progress(spark, root) -> DataFrame:
+    """Partnership findings of the earlier export (``partnerships_previous``) against the current one."""
+    t = _t(spark, root)
+    return progress.correction_progress(t, t.partnerships_previous, CFG)
+
+
+def duplicate_sites(spark, root) -> DataFrame:
+    return _duplicate_sites(_t(spark, root), CFG)
+
+
+def session_stream(spark, root) -> DataFrame:
+    """Land the export's sessions through the stream into a new shared folder; gives the monthly attendance."""
+    target = f"{shared_folder(spark)}/sessions-{uuid.uuid4().hex}"
+    # A file stream takes a single file only by way of a pattern.
+    start_session_landing(spark, f"{root}/{{sessions}}.parquet", target).awaitTermination()
+    return monthly_attendance(spark, target)
+
+
 def survey_unknown_coalition(spark, root) -> DataFrame:
     return surveys.unknown_coalition(_t(spark, root), CFG)
 
@@ -173,6 +200,10 @@ def change_adoption_rate(spark, root) -> DataFrame:
     return evaluation.change_adoption_rate(_t(spark, root), CFG)
 
 
+def metric_restatement(spark, root) -> DataFrame:
+    return evaluation.metric_restatement(_t(spark, root), CFG)
+
+
 def quarterly_evaluation(spark, root) -> DataFrame:
     return evaluation.quarterly_evaluation(_t(spark, root), CFG)
 

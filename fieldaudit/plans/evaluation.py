@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.options import GOAL_COLUMNS, count_selected, goal_list, n_items
 from fieldaudit.functions.periods import quarter_of
-from fieldaudit.operators.quarters import cumulative_quarters, spread, ytd_count, ytd_distinct, ytd_sum
+from fieldaudit.operators.quarters import cumulative_quarters, spread, ytd_count, ytd_distinct, ytd_sum, ytd_top
 from fieldaudit.operators.scope import area_is, areas_contain, exclude_test_records
 from fieldaudit.plans.rules import program_activities as pa_rules
 
@@ -98,11 +98,15 @@ def cumulative_program_quarters(t, cfg: ReportConfig = ReportConfig()) -> DataFr
     return cumulative_quarters(df).select("program_id", "first_quarter", "report_quarter")
 
 
-def sites_by_goal(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Sites per grant goal: distinct (goal list, site) over program activities and PSE work."""
+def sites_by_goal(t, cfg: ReportConfig = ReportConfig(), exact: bool = False) -> DataFrame:
+    """Sites per grant goal: distinct (goal list, site) over program activities and PSE work.
+
+    A site with several goal lists counts once for each; ``exact`` counts it once per goal."""
     rows = program_activities(t, cfg).select(goal_list().alias("goals"), "site_id", "q").unionByName(
         pse_activities(t, cfg).select(goal_list().alias("goals"), "site_id", "q"))
     rows = rows.filter(F.col("site_id").isNotNull() & (F.size("goals") > 0) & F.col("q").isNotNull())
+    if exact:
+        return ytd_distinct(rows.withColumn("goal", F.explode("goals")), ["goal"], "site_id", "sites")
     firsts = rows.groupBy("goals", "site_id").agg(F.min("q").alias("q"))
     per_q = firsts.select(F.explode("goals").alias("goal"), "q").groupBy("goal", "q").agg(F.count(F.lit(1)).alias("n"))
     return spread(per_q).groupBy("quarter", "goal").agg(F.sum("n").cast("bigint").alias("sites"))
@@ -141,11 +145,20 @@ def _pse_site_top(pse: DataFrame) -> DataFrame:
         .filter(F.col("goal").isNotNull() & F.col("pse_reach").isNotNull())
 
 
-def reach_by_goal(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def _pse_site_goal_reach(pse: DataFrame) -> DataFrame:
+    """Greatest PSE reach so far per (quarter, goal, site), for every goal of a record."""
+    rows = pse.filter(F.col("site_id").isNotNull()).select(
+        "site_id", "q", F.explode(goal_list()).alias("goal"), F.coalesce("total_reach", F.lit(0)).alias("r"))
+    return ytd_top(rows, ["goal", "site_id"], F.col("r"), "pse_reach")
+
+
+def reach_by_goal(t, cfg: ReportConfig = ReportConfig(), exact: bool = False) -> DataFrame:
     """Reach per grant goal: per site the greater of summed program-activity participants and the top
-    PSE record's reach (credited to that record's last goal), summed over sites."""
+    PSE record's reach (credited to that record's last goal), summed over sites.
+
+    ``exact`` takes the greatest PSE reach of each goal instead, for every goal of a record."""
     pa = _pa_site_goal_reach(program_activities(t, cfg))
-    pse = _pse_site_top(pse_activities(t, cfg))
+    pse = (_pse_site_goal_reach if exact else _pse_site_top)(pse_activities(t, cfg))
     both = pa.join(pse, ["quarter", "goal", "site_id"], "full")
     return both.groupBy("quarter", "goal").agg(
         F.sum(F.greatest("pa_reach", "pse_reach")).cast("bigint").alias("reach"))
@@ -167,8 +180,11 @@ def demographics(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
                        F.when(F.col("total") != 0, pct).cast("double").alias("percent"))
 
 
-def direct_participants(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Direct-education participants counted once per goal of each activity with a site."""
+def direct_participants(t, cfg: ReportConfig = ReportConfig(), exact: bool = False) -> DataFrame:
+    """Direct-education participants counted once per goal of each activity with a site; ``exact`` counts
+    every activity's participants once, with or without goals and site."""
+    if exact:
+        return ytd_sum(program_activities(t, cfg), [], "participants_total", "participants")
     pa = program_activities(t, cfg).filter(F.col("site_id").isNotNull())
     v = F.coalesce(F.col("participants_total"), F.lit(0)) * count_selected([c for _, c in GOAL_COLUMNS])
     return ytd_sum(pa.withColumn("v", v), [], "v", "participants")
@@ -249,6 +265,23 @@ def change_adoption_rate(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
                       (F.col("with_change") * F.lit(100.0) / F.col("total")).alias("percent"))
 
 
+def metric_restatement(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Reported site counts, reach and participants beside their exact values, per quarter and goal."""
+    out = None
+    for metric, value in ((sites_by_goal, "sites"), (reach_by_goal, "reach"), (direct_participants, "participants")):
+        rows = None
+        for exact in (False, True):
+            df = metric(t, cfg, exact)
+            goal = F.col("goal") if "goal" in df.columns else F.lit("")
+            side = df.select(F.col("quarter").cast("int").alias("quarter"), goal.alias("goal"), F.lit(exact).alias("exact"), F.col(value).alias("n"))
+            rows = side if rows is None else rows.unionByName(side)
+        total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+        both = rows.groupBy(F.lit(metric.__name__).alias("metric"), "quarter", "goal").agg(
+            total(~F.col("exact")).alias("reported"), total(F.col("exact")).alias("exact"))
+        out = both if out is None else out.unionByName(both)
+    return out
+
+
 # ---- the report ----------------------------------------------------------------------------------
 
 def _long(df: DataFrame, metric: str, measures: list[str], label: Column | None = None) -> DataFrame:

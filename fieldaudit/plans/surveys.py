@@ -28,21 +28,27 @@ def typed_ids(t) -> DataFrame:
     return t.survey_responses.select("response_id", "coalition_id", first_digits("coalition_id").alias("typed_id"))
 
 
-def owing(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Coalitions with a deep relationship, not on hiatus, and no response this quarter."""
+def owing_coalitions(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Coalitions with a deep relationship, not on hiatus, and no response this quarter, with all their columns."""
     co = scoped_coalitions(t, cfg).filter(F.col("relationship_depth").isin(*cfg.deep_relationships)
                                           & not_equal_null_safe("on_hiatus", "Yes"))
     answered = quarter_responses(t, cfg).select(F.col("typed_coalition_id").alias("__id")).filter(F.col("__id").isNotNull())
-    return co.join(answered, F.col("coalition_id").cast("string") == F.col("__id"), "left_anti").select(
-        "coalition_id", "reported_by_email")
+    return co.join(answered, F.col("coalition_id").cast("string") == F.col("__id"), "left_anti")
 
 
-def unknown_coalition(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Responses whose typed id is missing or names no in-scope coalition."""
+def owing(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    return owing_coalitions(t, cfg).select("coalition_id", "reported_by_email")
+
+
+def unmatched_responses(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Responses whose typed id is missing or names no in-scope coalition, with all their columns."""
     known = scoped_coalitions(t, cfg).select(F.col("coalition_id").cast("string").alias("__id"))
     r = quarter_responses(t, cfg)
-    return r.join(known, F.col("typed_coalition_id") == F.col("__id"), "left_anti").select(
-        "response_id", "program_id", "typed_coalition_id")
+    return r.join(known, F.col("typed_coalition_id") == F.col("__id"), "left_anti")
+
+
+def unknown_coalition(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    return unmatched_responses(t, cfg).select("response_id", "program_id", "typed_coalition_id")
 
 
 def summary(spark: SparkSession, t, cfg: ReportConfig = ReportConfig()) -> DataFrame:

@@ -51,6 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, for tables that jobs write in between; a temporary one is set only where none is configured."""
+    folder = checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="fieldaudit-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
 def local_session(app: str = "fieldaudit", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
