@@ -373,6 +373,11 @@ def propagate_pseudonyms(spark, root) -> DataFrame:
     return masking.propagate_site_names(t.partnerships, fake).select("partnership_id", "site_id", "site_name")
 
 
+def masked_export(spark, root) -> DataFrame:
+    """Write a masked copy of the export to a new shared folder and report per identity column."""
+    return masking.masked_export(_t(spark, root), f"{shared_folder(spark)}/masked-{uuid.uuid4().hex}", DEFAULT_SALT)
+
+
 def deidentify_dataset(spark, root) -> DataFrame:
     t = _t(spark, root)
     return masking.leak_report(t, masking.deidentify_dataset(t, DEFAULT_SALT))

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.functions.hashing import key_hash, pick, unit_interval
+from fieldaudit.functions.text import clean_email, reorder_last_first
+from fieldaudit.sources.tables import Tables
 
-REDACTED = "redacted"
+# What stands in place of a name or email that belongs to no known user.
+REDACTED = ""
+IDENTITY_COLUMNS = ("full_name", "email", "reported_by", "reported_by_email", "created_by", "created_by_email", "modified_by", "collaborators")
 # Syllables for generated names; names are built from two or three of them.
 SYLLABLES = ["ba", "co", "da", "fe", "gi", "ho", "ju", "ka", "lo", "mi", "ne", "po", "qui", "ra", "si", "tu",
              "va", "wo", "xa", "ye", "zo", "bri", "cla", "dro"]
@@ -86,17 +90,23 @@ def mask_text(df: DataFrame, table_label: str, id_col: str, col: str, title: str
     return df.withColumn(col, F.concat_ws(" ", F.lit(table_label), F.col(id_col).cast("string"), F.lit(title)))
 
 
-def mask_metric(df: DataFrame, col: str, id_col: str, salt: str) -> DataFrame:
-    """Replace every value (nulls too) with an integer in the column's observed [min, max], derived
-    from the salt and the row id; an all-null column stays null.
+def mask_metrics(df: DataFrame, cols: tuple[str, ...], id_col: str, salt: str) -> DataFrame:
+    """Replace every value of the columns (nulls too) with an integer in the column's observed [min, max],
+    derived from the salt and the row id; an all-null column stays null.
 
-    The bounds are one scalar aggregate evaluated as a subquery, not a join or a driver loop.
+    The bounds of all columns are one aggregate evaluated as a subquery, not a join or a driver loop.
     """
-    bounds = df.select(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    masked = lo + key_hash(salt, id_col, f"metric:{col}") % (hi - lo + F.lit(1))
-    return df.withColumn(col, masked.cast(df.schema[col].dataType))
+    if not cols:
+        return df
+    bounds = df.select(F.struct(*[f(c).alias(f"{name}_{c}") for c in cols for name, f in (("lo", F.min), ("hi", F.max))]).alias("b")).scalar()
+    out = df.withColumn("__b", bounds)
+    lo, hi = (lambda c: F.col("__b")[f"lo_{c}"]), (lambda c: F.col("__b")[f"hi_{c}"])
+    new = {c: (lo(c) + key_hash(salt, id_col, f"metric:{c}") % (hi(c) - lo(c) + F.lit(1))).cast(df.schema[c].dataType) for c in cols}
+    return out.withColumns(new).drop("__b")
+
+
+def mask_metric(df: DataFrame, col: str, id_col: str, salt: str) -> DataFrame:
+    return mask_metrics(df, (col,), id_col, salt)
 
 
 def first_user(mapping: DataFrame, old: str, new: str) -> DataFrame:
@@ -104,22 +114,37 @@ def first_user(mapping: DataFrame, old: str, new: str) -> DataFrame:
     return mapping.filter(F.col(old).isNotNull()).groupBy(F.col(old).alias("__old")).agg(F.min_by(new, "user_id").alias("__new"))
 
 
+def with_users(df: DataFrame, name, email, users_map: DataFrame) -> DataFrame:
+    """Add the masked users that a row's name and email belong to, as ``__by_name`` and ``__by_email``."""
+    fake = F.struct("user_id", "fake_first", "fake_last", "fake_full_name", "fake_email", "fake_username")
+    people = users_map.withColumn("fake", fake).withColumn("old_email", clean_email("old_email"))
+    by_email = first_user(people, "old_email", "fake").select(F.col("__old").alias("__e"), F.col("__new").alias("__by_email"))
+    by_name = first_user(people, "old_full_name", "fake").select(F.col("__old").alias("__n"), F.col("__new").alias("__by_name"))
+    return df.join(by_email, clean_email(email) == F.col("__e"), "left").join(by_name, name == F.col("__n"), "left")
+
+
 def replace_owner(df: DataFrame, name_col: str, email_col: str, users_map: DataFrame) -> DataFrame:
     """Replace a record's owner name and email by those of one user: the email's, else the name's.
 
-    Values that belong to no known user are redacted; nulls stay null.
+    A value that belongs to no known user is redacted; nulls stay null.
     """
-    fake = F.struct("user_id", "fake_full_name", "fake_email")
-    people = users_map.withColumn("fake", fake).withColumn("old_email", F.lower(F.trim("old_email")))
-    by_email = first_user(people, "old_email", "fake").select(F.col("__old").alias("__e"), F.col("__new").alias("__by_email"))
-    by_name = first_user(people, "old_full_name", "fake").select(F.col("__old").alias("__n"), F.col("__new").alias("__by_name"))
-    out = df.join(by_email, F.lower(F.trim(email_col)) == F.col("__e"), "left").join(by_name, F.col(name_col) == F.col("__n"), "left")
+    out = with_users(df, F.col(name_col), F.col(email_col), users_map)
     user = F.coalesce("__by_email", "__by_name")
-    masked = lambda col, value: F.when(F.col(col).isNotNull(), F.coalesce(user[value], F.lit(REDACTED))).alias(col)
-    new = {name_col: masked(name_col, "fake_full_name"), email_col: masked(email_col, "fake_email")}
+    masked = lambda col, known, value: F.when(F.col(col).isNotNull(), F.when(F.col(known).isNotNull(), user[value]).otherwise(REDACTED)).alias(col)
+    new = {name_col: masked(name_col, "__by_name", "fake_full_name"), email_col: masked(email_col, "__by_email", "fake_email")}
     return out.select(*[new.get(c, F.col(c)) for c in df.columns])
 
 
+def mask_roster(roster: DataFrame, users_map: DataFrame) -> DataFrame:
+    """Staff rows with the fake name ('Last, First'), email and user name of the person's account; others are redacted."""
+    out = with_users(roster, reorder_last_first("name"), F.col("email"), users_map)
+    user = F.coalesce("__by_email", "__by_name")
+    masked = lambda col, value: F.when(F.col(col).isNotNull(), F.coalesce(value, F.lit(REDACTED))).alias(col)
+    new = {"name": masked("name", F.concat(user["fake_last"], F.lit(", "), user["fake_first"])),
+           "email": masked("email", F.col("__by_email.fake_email")), "netid": masked("netid", user["fake_username"])}
+    return out.select(*[new.get(c, F.col(c)) for c in roster.columns])
+
+
 def mask_members(coalitions: DataFrame, fake_sites: DataFrame) -> DataFrame:
     """Give coalition members neutral names and the fake names of their sites; order and all other fields stay."""
     sites = fake_sites.select(F.col("site_id").alias("__sid"), "fake_name")
@@ -147,11 +172,12 @@ def replace_list(df: DataFrame, col: str, id_cols: list[str], mapping: DataFrame
     """Replace each entry of an array column through ``mapping``, keeping entry order; unknown
     entries are redacted. Entries are exploded with their position, joined, and re-assembled per row."""
     m = first_user(mapping, old, new)
+    id_cols = [*id_cols, col]
     ids = df.select(*id_cols, F.posexplode(col).alias("__pos", "__v"))
     mapped = ids.join(m, F.col("__v") == F.col("__old"), "left").select(
         *id_cols, "__pos", F.when(F.col("__v").isNull(), F.lit(None)).otherwise(
             F.coalesce(F.col("__new"), F.lit(REDACTED))).alias("__v"))
-    lists = mapped.groupBy(*id_cols).agg(F.array_sort(F.collect_list(F.struct("__pos", "__v"))).alias("__l")).select(
+    lists = mapped.groupBy(*id_cols).agg(F.array_sort(F.collect_set(F.struct("__pos", "__v"))).alias("__l")).select(
         *id_cols, F.transform("__l", lambda x: x["__v"]).alias("__masked"))
     out = df.join(lists, id_cols, "left")
     return out.withColumn(col, F.when(F.col(col).isNull(), F.col(col)).otherwise(
@@ -160,11 +186,12 @@ def replace_list(df: DataFrame, col: str, id_cols: list[str], mapping: DataFrame
 
 def propagate_site_names(records: DataFrame, fake_sites: DataFrame, id_col: str = "site_id",
                          name_col: str = "site_name") -> DataFrame:
-    """Replace a copied site name with the fake name of the site with that id; no match gives null.
+    """Replace a copied site name, and ``site_address`` if there, by those of the masked site; no match gives null.
     Column order and row count are unchanged."""
-    f = fake_sites.select(F.col("site_id").alias("__sid"), F.col("fake_name").alias("__fake"))
+    f = fake_sites.select(F.col("site_id").alias("__sid"), F.col("fake_name").alias("__fake"), F.col("fake_address").alias("__address"))
+    new = {name_col: F.col("__fake").alias(name_col), "site_address": F.col("__address").alias("site_address")}
     out = records.join(f, records[id_col] == F.col("__sid"), "left")
-    return out.withColumn(name_col, F.col("__fake")).drop("__sid", "__fake").select(*records.columns)
+    return out.select(*[new.get(c, F.col(c)) for c in records.columns])
 
 
 @dataclass(frozen=True)
@@ -186,25 +213,26 @@ AUDIT_NAMES = ("reported_by",)
 AUDIT_EMAILS = ("reported_by_email",)
 POLICIES: dict[str, MaskPolicy] = {
     "program_activities": MaskPolicy("program_id", "Program Activities", AUDIT_NAMES, AUDIT_EMAILS,
-                                     texts=("name", "comments", "site_address"),
-                                     metrics=("participants_total",)),
+                                     texts=("name", "comments"),
+                                     metrics=("participants_total", "participants_race_amerind", "participants_race_asian", "participants_race_black",
+                                              "participants_race_hawpac", "participants_race_white", "participants_hispanic", "participants_non_hispanic")),
     "indirect_activities": MaskPolicy("activity_id", "Indirect Activities", AUDIT_NAMES, AUDIT_EMAILS,
                                       site_names=(), texts=("title",)),
-    "channels": MaskPolicy("channel_id", "Intervention Channels", user_lists=(), texts=("activity", "description", "site_address"),
+    "channels": MaskPolicy("channel_id", "Intervention Channels", user_lists=(), texts=("activity", "description"),
                            metrics=("reach", "newly_reached")),
     "coalitions": MaskPolicy("coalition_id", "Coalitions", AUDIT_NAMES, AUDIT_EMAILS, site_names=(),
                              texts=("coalition_name", "action_plan_name"), metrics=("number_of_members",)),
     "partnerships": MaskPolicy("partnership_id", "Partnerships", AUDIT_NAMES, AUDIT_EMAILS,
-                               texts=("partnership_name", "action_plan_name", "site_address")),
+                               texts=("partnership_name", "action_plan_name")),
     "pse_activities": MaskPolicy("pse_id", "PSE Site Activities", AUDIT_NAMES, AUDIT_EMAILS, texts=("name",), metrics=("total_reach",)),
     "survey_responses": MaskPolicy("response_id", "Coalition Survey", (), AUDIT_EMAILS, user_lists=(), site_names=(),
-                                   texts=("coalition_name",)),
+                                   texts=("program_name", "coalition_name")),
     "sessions": MaskPolicy("session_id", "Sessions", user_lists=(), site_names=(), metrics=("num_participants",)),
 }
 
 
 def mask_table(df: DataFrame, policy: MaskPolicy, users_map: DataFrame, fake_sites: DataFrame, salt: str) -> DataFrame:
-    out = df
+    out = mask_metrics(df, policy.metrics, policy.id_col, salt)
     if policy.user_names and policy.user_emails:
         out = replace_owner(out, policy.user_names[0], policy.user_emails[0], users_map)
     for c in policy.user_names if not policy.user_emails else ():
@@ -221,8 +249,6 @@ def mask_table(df: DataFrame, policy: MaskPolicy, users_map: DataFrame, fake_sit
         out = mask_text(out, policy.label, policy.id_col, c)
     if "members" in df.columns:
         out = mask_members(out, fake_sites)
-    for c in policy.metrics:
-        out = mask_metric(out, c, policy.id_col, salt)
     return out.drop(*policy.drop).select(*[c for c in df.columns if c not in policy.drop])
 
 
@@ -254,30 +280,65 @@ def _shared(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def deidentify_dataset(t, salt: str) -> dict[str, DataFrame]:
-    """Every table masked with one policy and the shared user and site mappings."""
+def deidentify_dataset(t, salt: str, more: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Every table masked with one policy and the shared user and site mappings.
+
+    ``more`` names further tables, each with the table whose layout and policy it shares."""
     users_map = _shared(pseudonymize_users(t.users, salt))
     fake_sites = _shared(pseudonymize_sites(t.sites, salt))
-    out = {name: mask_table(t.table(name), pol, users_map, fake_sites, salt) for name, pol in POLICIES.items()}
+    policies = POLICIES | {name: POLICIES[like] for name, like in (more or {}).items()}
+    out = {name: mask_table(t.table(name), pol, users_map, fake_sites, salt) for name, pol in policies.items()}
     out["sites"] = mask_sites(t.sites, fake_sites, users_map)
     out["users"] = t.users.join(users_map.select("user_id", "fake_full_name", "fake_email", "fake_username"), "user_id", "left") \
         .withColumns({"full_name": F.col("fake_full_name"), "email": F.col("fake_email"), "username": F.col("fake_username")}) \
         .select(*t.users.columns)
-    # Roster rows keep only people with a user account; their names and emails are replaced.
-    m = users_map.select(F.lower(F.trim("old_email")).alias("__old"), "fake_email", "fake_first", "fake_last")
-    roster = t.staff_roster.join(m, F.lower(F.trim("email")) == F.col("__old"), "inner")
-    out["staff_roster"] = roster.withColumns({
-        "email": F.col("fake_email"), "name": F.concat_ws(", ", "fake_last", "fake_first"),
-        "netid": F.lit(None).cast("string")}).select(*t.staff_roster.columns)
+    out["staff_roster"] = mask_roster(t.staff_roster, users_map)
     out["county_units"] = t.county_units
     return out
 
 
-def write_masked(t, out_root: str, salt: str) -> None:
-    """Write the masked copy of every table to ``<out_root>/<table>.parquet``, the layout of an export folder."""
+def write_masked(t, out_root: str, salt: str, more: dict[str, str] | None = None) -> list[str]:
+    """Write the masked copy of every table to ``<out_root>/<table>.parquet``, the layout of an export folder; gives the names."""
     from fieldaudit.sources.sinks import write_table
-    for name, df in deidentify_dataset(t, salt).items():
+    masked = deidentify_dataset(t, salt, more)
+    for name, df in masked.items():
         write_table(df, f"{out_root}/{name}.parquet")
+    return list(masked)
+
+
+def _identities(t, names: list[str]) -> DataFrame:
+    """Distinct values of all identity columns with their number of uses: ``table_name``, ``column_name``, ``value``, ``n``.
+
+    Columns without a value give one row with a null value."""
+    out = None
+    for name in names:
+        df = t.table(name)
+        cells = [F.struct(F.lit(c).alias("column_name"), (F.col(c) if c == "collaborators" else F.array(c)).alias("values"))
+                 for c in IDENTITY_COLUMNS if c in df.columns]
+        if cells:
+            rows = df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))).select("table_name", "column_name", F.explode_outer("values").alias("value"))
+            out = rows if out is None else out.unionByName(rows)
+    return out.groupBy("table_name", "column_name", "value").agg(F.count("value").alias("n"))
+
+
+def masking_report(t, masked, names: list[str]) -> DataFrame:
+    """Per table and identity column: values filled, those of known and unknown users, and real ones left in ``masked``."""
+    name = t.users.select(F.col("full_name").alias("__n")).distinct()
+    email = t.users.select(clean_email("email").alias("__e")).distinct()
+    before = _identities(t, names).join(name, F.col("value") == F.col("__n"), "left").join(email, clean_email("value") == F.col("__e"), "left")
+    known = F.col("__n").isNotNull() | F.col("__e").isNotNull()
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    counts = before.groupBy("table_name", "column_name").agg(total(F.lit(True)).alias("filled"), total(known).alias("known"), total(~known).alias("unknown"))
+    real = t.users.select(F.explode(F.array(clean_email("full_name"), clean_email("email"))).alias("__real")).filter("__real <> ''").distinct()
+    left = _identities(masked, names).join(real, clean_email("value") == F.col("__real"), "left_semi")
+    leaks = left.groupBy("table_name", "column_name").agg(F.sum("n").alias("leaks"))
+    return counts.join(leaks, ["table_name", "column_name"], "left").withColumn("leaks", F.coalesce("leaks", F.lit(0)).cast("bigint"))
+
+
+def masked_export(t, out_root: str, salt: str) -> DataFrame:
+    """Write masked copies of all tables, the earlier partnerships included, and report on what was written."""
+    names = write_masked(t, out_root, salt, {"partnerships_previous": "partnerships"})
+    return masking_report(t, Tables(t.spark, out_root), names)
 
 
 def leak_report(t, masked: dict[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """De-identification of small tables; all people and places are made up for the test."""
 
-from fieldaudit.plans.masking import write_masked
-from tests.frames import TS, tables
+from fieldaudit.plans.masking import masked_export, write_masked
+from tests.frames import TS, frame, tables
 
 
 def test_no_real_name_is_left_in_any_written_table(spark, tmp_path):
@@ -21,6 +21,30 @@ def test_no_real_name_is_left_in_any_written_table(spark, tmp_path):
     masked = {u.user_id: u for u in read["users"]}
     owner = read["partnerships"][0]
     assert (owner.reported_by, owner.reported_by_email) == (masked[2].full_name, masked[2].email)  # the email tells namesakes apart
-    assert owner.collaborators == [masked[3].full_name, None, "redacted"]
+    assert owner.collaborators == [masked[3].full_name, None, ""]
     first = next(c for c in read["coalitions"] if c.coalition_id == 1)
     assert [(m.member_id, m.site_name) for m in first.members] == [(5, read["sites"][0].site_name), (None, None)]
+
+
+def test_masked_export_counts_known_and_unknown_identities(spark, tmp_path):
+    user = lambda i, name, email: {"user_id": i, "username": email.split("@")[0], "email": email, "full_name": name, "is_active": 1}
+    part = {"partnership_id": 1, "fiscal_year": 2024, "reported_by": "Ida Oak", "reported_by_email": " IDA@x.org", "created": TS, "modified": TS,
+            "site_id": 4, "site_name": "Real", "site_address": "1 Real St", "collaborators": ["Ida Oak", None, "Nobody", "Bo Elm"]}
+    t = tables(spark, users=[user(1, "Ida Oak", "ida@x.org"), user(2, "Bo Elm", "bo@x.org")],
+               sites=[{"site_id": 4, "site_name": "Real", "address": "1 Real St", "is_active": 1, "created": TS}],
+               staff_roster=[{"roster": "snap_ed", "name": "Oak, Ida", "email": "ida@x.org"}, {"roster": "former", "name": "Elm, Bo", "netid": "belm"}, {"roster": "partner", "name": "OPEN", "email": "no@x.org"}],
+               partnerships=[part, {**part, "reported_by": "Nobody", "collaborators": None}])
+    t = type(t).from_frames(spark, {**t._cache, "partnerships_previous": frame(spark, "partnerships", [part])})
+    got = {(r.table_name, r.column_name): (r.filled, r.known, r.unknown, r.leaks) for r in masked_export(t, str(tmp_path), "salt").collect()}
+    assert got["partnerships", "reported_by"] == (2, 1, 1, 0)
+    assert got["partnerships", "reported_by_email"] == (2, 2, 0, 0)
+    assert got["partnerships", "collaborators"] == (3, 2, 1, 0) == got["partnerships_previous", "collaborators"]
+    assert got["staff_roster", "email"] == (2, 1, 1, 0) and got["sites", "modified_by"] == (0, 0, 0, 0)
+    assert got["users", "full_name"] == (2, 2, 0, 0)
+    read = lambda name: spark.read.parquet(f"{tmp_path}/{name}.parquet").collect()
+    users, site = {u.user_id: u for u in read("users")}, read("sites")[0]
+    last_first = lambda u: ", ".join(reversed(u.full_name.split(" ")))
+    assert {(r.name, r.email, r.netid) for r in read("staff_roster")} == {(last_first(users[1]), users[1].email, None), (last_first(users[2]), None, users[2].username), ("", "", None)}
+    rows = read("partnerships")
+    assert {(p.site_name, p.site_address) for p in rows} == {(site.site_name, site.address)}
+    assert [p.collaborators for p in rows if p.reported_by == ""] == [None]
