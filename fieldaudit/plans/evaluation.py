@@ -16,6 +16,7 @@ from fieldaudit.functions.periods import quarter_of
 from fieldaudit.operators.quarters import cumulative_quarters, spread, ytd_count, ytd_distinct, ytd_sum, ytd_top
 from fieldaudit.operators.scope import area_is, areas_contain, exclude_test_records
 from fieldaudit.plans.rules import program_activities as pa_rules
+from fieldaudit.sources.sinks import stored
 
 COLLABORATION_GOAL = "create_community_collaborations"
 # Race and ethnicity groups of program-activity participants and the column holding each.
@@ -85,7 +86,7 @@ def partnerships(t, cfg: ReportConfig) -> DataFrame:
 def sessions(t, cfg: ReportConfig) -> DataFrame:
     """Distinct sessions of scoped program activities (created in any year), in the quarter of their
     own start date."""
-    s = pa_rules.distinct_sessions(t).filter(_in_year("start_date", cfg))
+    s = pa_rules.distinct_sessions(t, "program_id", "start_date", "num_participants").filter(_in_year("start_date", cfg))
     return s.join(_program_scope(t, cfg).select("program_id"), "program_id", "left_semi").withColumn(
         "q", _q("start_date", cfg))
 
@@ -294,23 +295,37 @@ def _long(df: DataFrame, metric: str, measures: list[str], label: Column | None
         .select(F.col("__c.metric").alias("metric"), "quarter", "label", F.col("__c.value").alias("value"))
 
 
+def report_year(t, cfg: ReportConfig = ReportConfig()):
+    """``t`` with only the report year's scoped program and PSE activities and the columns that metrics read.
+
+    Both are stored, so the large tables are filtered once for the whole report instead of once per metric."""
+    goals = [c for _, c in GOAL_COLUMNS]
+    pa = program_activities(t, cfg).select("program_id", "name", "program_areas", "created", "site_id", "site_zip",
+                                           "participants_total", *[c for _, c in DEMOGRAPHIC_GROUPS], *goals)
+    pse = pse_activities(t, cfg).select("pse_id", "name", "created", "site_id", "site_zip", "total_reach", "changes", *goals)
+    return t.replaced(program_activities=stored(pa), pse_activities=stored(pse))
+
+
 def metric_tables(t, cfg: ReportConfig = ReportConfig()) -> dict[str, DataFrame]:
-    """The report's five tables: sites and reach, demographics, reach, adoption, implementation."""
+    """The report's five tables: sites and reach, demographics, reach, adoption, implementation.
+
+    Sessions and assessments are placed by their own dates, so their metrics read the activities of all years."""
+    every, t = t, report_year(t, cfg)
     return {
         "sites_and_reach": _long(sites_by_goal(t, cfg), "sites_by_goal", ["sites"], F.col("goal"))
         .unionByName(_long(coalition_goal(t, cfg), "coalition_goal", ["coalitions", "members"], F.col("goal")))
         .unionByName(_long(reach_by_goal(t, cfg), "reach_by_goal", ["reach"], F.col("goal"))),
         "demographics": _long(demographics(t, cfg), "demographics", ["participants", "percent"], F.col("grp")),
         "reach": _long(direct_participants(t, cfg), "direct_participants", ["participants"])
-        .unionByName(_long(direct_contacts(t, cfg), "direct_contacts", ["contacts"]))
-        .unionByName(_long(lessons(t, cfg), "lessons", ["lessons"]))
+        .unionByName(_long(direct_contacts(every, cfg), "direct_contacts", ["contacts"]))
+        .unionByName(_long(lessons(every, cfg), "lessons", ["lessons"]))
         .unionByName(_long(indirect_contacts(t, cfg), "indirect_contacts", ["contacts"]))
         .unionByName(_long(pse_reach(t, cfg), "pse_reach", ["reach"])),
         "adoption": _long(partner_count(t, cfg), "partner_count", ["partners"])
         .unionByName(_long(zip_coverage(t, cfg), "zip_coverage", ["zips"]))
         .unionByName(_long(partner_geography(t, cfg), "partner_geography", ["cities", "counties"])),
         "implementation": _long(sites_with_change(t, cfg), "sites_with_change", ["sites"])
-        .unionByName(_long(sites_assessed(t, cfg), "sites_assessed", ["sites"]))
+        .unionByName(_long(sites_assessed(every, cfg), "sites_assessed", ["sites"]))
         .unionByName(_long(change_adoption_rate(t, cfg), "change_adoption_rate", ["with_change", "total", "percent"])),
     }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.options import any_selected, has_goal, option_columns
-from fieldaudit.operators.findings import emit
+from fieldaudit.operators.findings import emit, fired
 from fieldaudit.operators.scope import areas_contain, exclude_test_records
 from fieldaudit.plans.rules.common import CARRY, finalize, with_owner
 
@@ -27,15 +27,15 @@ def scoped(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     return exclude_test_records(df, "name", cfg, site_col=None, name_placeholder=True)
 
 
-def distinct_sessions(t) -> DataFrame:
-    """Sessions with exact repeated rows collapsed."""
-    return t.sessions.distinct()
+def distinct_sessions(t, *columns: str) -> DataFrame:
+    """Every session once, with its id and ``columns`` (all if none are named): rows that share an id are copies."""
+    return (t.sessions.select("session_id", *columns) if columns else t.sessions).distinct()
 
 
 def session_stats(sessions: DataFrame) -> DataFrame:
-    """Per program: number of distinct sessions and summed attendance (null as 0)."""
+    """Per program: number of sessions and summed attendance (null as 0)."""
     return sessions.groupBy("program_id").agg(
-        F.count_distinct("session_id").alias("n_sessions"),
+        F.count("session_id").alias("n_sessions"),
         F.coalesce(F.sum("num_participants"), F.lit(0)).alias("attendance"),
     )
 
@@ -68,14 +68,14 @@ def record_rules(df: DataFrame, cfg: ReportConfig):
 
 
 def sessions_with_same_time(t) -> DataFrame:
-    """Distinct sessions with the count of distinct sessions sharing their program and start time.
+    """Distinct sessions with the count of those sharing their program and start time.
 
     Computed over all sessions: the count is within one program, so scoping programs afterwards gives
     the same values, and the distinct sessions feed this, the per-program statistics and the findings
     from one shuffle.
     """
     s = distinct_sessions(t)
-    same = s.groupBy("program_id", "start_date_with_time").agg(F.count_distinct("session_id").alias("__same_time"))
+    same = s.groupBy("program_id", "start_date_with_time").agg(F.count("session_id").alias("__same_time"))
     return s.join(same, ["program_id", "start_date_with_time"], "left")
 
 
@@ -106,41 +106,32 @@ def collapse_child_rows(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     each carrying its session flags and its activity's flags. Rows with a child flag are all kept;
     of an activity's flagged rows without one, only the smallest session id is kept.
     """
-    parents = scoped(t, cfg)
-    sessions = sessions_with_same_time(t)
-    parents = parents.join(session_stats(distinct_sessions(t)), "program_id", "left")
-    rec_rules = [(n, p) for n, p in record_rules(parents, cfg) if n != "session_too_short"]
-    from fieldaudit.operators.findings import fired
-    rec = parents.select("program_id", F.col("n_sessions"), fired(rec_rules).alias("__rec"))
-    # Sessionless activities: one row whose only child flag is the missing-session length check.
-    sessionless = rec.filter(F.col("n_sessions").isNull()).select(
-        "program_id", F.lit(None).cast("bigint").alias("session_id"),
-        (F.size("__rec") + 1).alias("n_flags"), F.lit(True).alias("__child"))
     srules = session_rules(cfg)
     child_rules = [(n, p) for n, p in srules if n in CHILD_FLAGS]
-    # Rows sharing a session id carry the union of their flags.
-    flagged = sessions.select("program_id", "session_id", fired(srules).alias("__s"), fired(child_rules).alias("__c")) \
-        .groupBy("program_id", "session_id").agg(
-            F.array_distinct(F.flatten(F.collect_list("__s"))).alias("__s"),
-            F.array_distinct(F.flatten(F.collect_list("__c"))).alias("__c"))
+    flagged = sessions_with_same_time(t).select("program_id", "session_id", "num_participants", fired(srules).alias("__s"), fired(child_rules).alias("__c"))
     # The clean row to keep is known per activity before sessions meet it: any session without a child flag
     # where the activity itself is flagged, else one that has a flag of its own. So the only join of session
     # rows is the last step, and a very large activity can be split.
     clean = F.size("__c") == 0
-    firsts = flagged.groupBy("program_id").agg(
+    per_activity = flagged.groupBy("program_id").agg(
+        F.count("session_id").alias("n_sessions"), F.coalesce(F.sum("num_participants"), F.lit(0)).alias("attendance"),
         F.min(F.when(clean, F.col("session_id"))).alias("__any"),
         F.min(F.when(clean & (F.size("__s") > 0), F.col("session_id"))).alias("__own"))
-    activity = rec.join(firsts, "program_id").select(
-        "program_id", "__rec", F.when(F.size("__rec") > 0, F.col("__any")).otherwise(F.col("__own")).alias("__first"))
+    parents = scoped(t, cfg).join(per_activity, "program_id", "left")
+    rec_rules = [(n, p) for n, p in record_rules(parents, cfg) if n != "session_too_short"]
+    rec = parents.select("program_id", "n_sessions", "__any", "__own", fired(rec_rules).alias("__rec"))
+    # An activity without sessions gives one row, whose only child flag is the length check.
+    sessionless = rec.filter(F.col("n_sessions").isNull()).select(
+        "program_id", F.lit(None).cast("bigint").alias("session_id"), (F.size("__rec") + 1).cast("int").alias("n_flags"))
+    activity = rec.select("program_id", "__rec", F.when(F.size("__rec") > 0, F.col("__any")).otherwise(F.col("__own")).alias("__first"))
     n_flags = F.size(F.array_distinct(F.concat("__s", "__rec")))
     kept = flagged.join(activity, "program_id").filter((n_flags > 0) & ((F.size("__c") > 0) | (F.col("session_id") == F.col("__first"))))
-    return kept.select("program_id", "session_id", n_flags.cast("int").alias("n_flags")).unionByName(
-        sessionless.filter(F.col("n_flags") > 0).select("program_id", "session_id", F.col("n_flags").cast("int")))
+    return kept.select("program_id", "session_id", n_flags.cast("int").alias("n_flags")).unionByName(sessionless)
 
 
 def session_rollup(t) -> DataFrame:
     """Per program activity, distinct sessions and summed attendance; zero without sessions."""
-    stats = session_stats(distinct_sessions(t))
+    stats = session_stats(distinct_sessions(t, "program_id", "num_participants"))
     return t.program_activities.select("program_id", "participants_total").join(stats, "program_id", "left").select(
         "program_id",
         F.coalesce(F.col("n_sessions"), F.lit(0)).cast("bigint").alias("sessions"),

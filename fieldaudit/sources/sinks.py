@@ -6,8 +6,12 @@ also where it has fewer partitions or no rows, and never touches another period.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from fieldaudit.session import shared_folder
+
 
 def write_period(df: DataFrame, path: str, period: dict[str, object], partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Write ``df`` as the given period (``{column: value}``) of the dataset at ``path``.
@@ -21,3 +25,10 @@ def write_period(df: DataFrame, path: str, period: dict[str, object], partition_
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, for steps that read it several times."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

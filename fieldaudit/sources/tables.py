@@ -34,6 +34,12 @@ class Tables:
             raise AttributeError(name)
         return self.table(name)
 
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same export with some of its tables replaced."""
+        t = Tables(self.spark, self.root, self.fmt)
+        t._cache = self._cache | frames
+        return t
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Wrap DataFrames already in hand (for instance test inputs) as a ``Tables``."""
