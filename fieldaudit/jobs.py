@@ -23,12 +23,13 @@ from fieldaudit.operators.scope import area_or_staff_owner
 from fieldaudit.operators.scope import exclude_test_records as _exclude_test_records
 from fieldaudit.operators.sites import expand_parent_sites as _expand_parent_sites
 from fieldaudit.operators.units import county_to_unit as _county_to_unit
-from fieldaudit.plans import corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
+from fieldaudit.plans import compare, corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
 from fieldaudit.plans import progress, scorecard, sites_report, surveys
 from fieldaudit.plans.duplicate_sites import duplicate_sites as _duplicate_sites
 from fieldaudit.plans.rules import coalitions, indirect, partnerships, program_activities, pse
 from fieldaudit.session import shared_folder
 from fieldaudit.sources.ingest import ingest_counts
+from fieldaudit.sources.schemas import EXPORT_TABLES
 from fieldaudit.sources.tables import Tables
 from fieldaudit.streaming.sessions import monthly_attendance, start_session_landing
 
@@ -400,7 +401,4 @@ def survey_summary(spark, root) -> DataFrame:
 
 def export_completeness(spark, root) -> DataFrame:
     """The export folder's files against the twelve table files an export holds."""
-    from fieldaudit.plans.compare import export_completeness as _completeness, list_export_files
-    from fieldaudit.sources.schemas import EXPORT_TABLES
-    listing = list_export_files(spark, f"{root.rstrip('/')}/*.parquet")
-    return _completeness(listing, [f"{n}.parquet" for n in EXPORT_TABLES])
+    return compare.export_completeness(spark, [root], [f"{n}.parquet" for n in EXPORT_TABLES])

@@ -3,6 +3,9 @@ drift, and export-folder completeness."""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,25 +95,28 @@ def codebook_drift(a: DataFrame, b: DataFrame) -> DataFrame:
         b.exceptAll(a).withColumn("side", F.lit("right_only")))
 
 
-def list_export_files(spark: SparkSession, root_glob: str) -> DataFrame:
-    """(export_folder, file_name, size) of files under ``root_glob``; file contents are not read."""
-    files = spark.read.format("binaryFile").load(root_glob).select("path", "length")
-    return files.select(
-        F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("export_folder"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.col("length").alias("size"),
-    )
+def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, size) of everything in an export folder; no rows if it is empty or absent.
+
+    A table stored as a folder is one entry. File contents are not read, and hidden files are left out."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file_name string, size bigint")
+    own = "^.*/" + re.escape(folder.rsplit("/", 1)[-1]) + "/([^/]+)"
+    return files.groupBy(F.regexp_extract("path", own, 1).alias("file_name")).agg(F.sum("length").alias("size"))
 
 
-def export_completeness(listing: DataFrame, expected_names: list[str]) -> DataFrame:
+def export_completeness(spark: SparkSession, folders: list[str], expected_names: list[str]) -> DataFrame:
     """Per export folder and file: 'ok' (expected and present), 'unexpected' (present, not expected)
-    or 'missing' (expected, absent). ``expected_names`` is the fixed list of files an export holds;
-    each folder's present expected names are gathered (at most that many) and compared with it."""
-    expected = F.array(*[F.lit(n) for n in expected_names])
-    is_expected = F.array_contains(expected, F.col("file_name"))
-    present = listing.select("export_folder", "file_name",
-                             F.when(is_expected, F.lit("ok")).otherwise(F.lit("unexpected")).alias("status"), "size")
-    found = listing.groupBy("export_folder").agg(F.collect_set(F.when(is_expected, F.col("file_name"))).alias("have"))
-    missing = found.select("export_folder", F.explode(F.array_except(expected, F.col("have"))).alias("file_name")).select(
-        "export_folder", "file_name", F.lit("missing").alias("status"), F.lit(None).cast("bigint").alias("size"))
-    return present.unionByName(missing)
+    or 'missing' (expected, absent). An empty or absent folder misses all ``expected_names``."""
+    expected = spark.createDataFrame([(n, True) for n in expected_names], "file_name string, expected boolean")
+    status = (F.when(F.col("size").isNull(), "missing").when(F.col("expected"), "ok").otherwise("unexpected"))
+    out = None
+    for folder in (f.rstrip("/") for f in folders):
+        rows = list_export_files(spark, folder).join(expected, "file_name", "full").select(
+            F.lit(folder).alias("export_folder"), "file_name", status.alias("status"), "size")
+        out = rows if out is None else out.unionByName(rows)
+    return out
