@@ -102,17 +102,17 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docs:
     source = F.when(F.col("source").isin([n for n in sizes if n != OTHER]), F.col("source")).otherwise(F.lit(OTHER))
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
     buckets = F.create_map(*[x for name, n in sizes.items() for x in (F.lit(name), F.lit(n // bucket_docs + 1))])
-    rows = docs.withColumn("mix_source", source).withColumn("mix_order", order)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("mix_id"), source.alias("mix_source"), order.alias("mix_order"))
     rows = rows.withColumn("mix_bucket", F.pmod(F.col("mix_order"), buckets[F.col("mix_source")]))
-    return _placed(rows, docs, plan, list(sizes), block_docs)
+    return _placed(rows, plan, list(sizes), block_docs)
 
 
-def _placed(rows: DataFrame, docs: DataFrame, plan: list[Phase], sources: list[str], block_docs: int) -> DataFrame:
-    """Number the rows of each source and look their blocks up in the plan."""
+def _placed(rows: DataFrame, plan: list[Phase], sources: list[str], block_docs: int) -> DataFrame:
+    """Number the rows of each source and look their blocks up in the plan; the documents' own columns travel as ``row``."""
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("mix_source", "mix_bucket").count()
                .select("mix_source", "mix_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("mix_offset")))
-    within = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_order", "doc_id")
+    within = Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_order", "mix_id")
     numbered = (rows.withColumn("mix_row", F.row_number().over(within)).join(offsets, ["mix_source", "mix_bucket"])
                 .withColumn("mix_row", F.col("mix_row") - 1 + F.col("mix_offset")))
     own = {name: [{"first": p.taken[name], "blocks": p.blocks[name], "start": p.start, "period": p.period, "slots": p.slots[name]}
@@ -124,4 +124,4 @@ def _placed(rows: DataFrame, docs: DataFrame, plan: list[Phase], sources: list[s
     k, share = F.col("mix_block") - F.col("mix_phase.first"), F.size("mix_phase.slots")
     slot = F.col("mix_phase.start") + F.floor(k / share) * F.col("mix_phase.period") + F.get("mix_phase.slots", (k % share).cast("int"))
     numbered = numbered.withColumn("mix_slot", slot)
-    return numbered.select(*docs.columns, "mix_source", "mix_block", "mix_slot", (F.col("mix_slot") * block_docs + F.col("mix_row") % block_docs).alias("mix_position"))
+    return numbered.select("row.*", "mix_source", "mix_block", "mix_slot", (F.col("mix_slot") * block_docs + F.col("mix_row") % block_docs).alias("mix_position"))

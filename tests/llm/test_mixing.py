@@ -35,3 +35,11 @@ def test_all_rows_stay_and_sources_interleave(spark):
 
 def test_empty_table(spark):
     assert mixed(spark.createDataFrame([], "doc_id long, source string")).count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark):
+    docs = spark.range(40).selectExpr("id doc_id", "'a' source", "id mix_bucket", "-id mix_row", "id count", "id row")
+    got = mixed(docs, block_docs=4)
+    assert got.columns == [*docs.columns, "mix_source", "mix_block", "mix_slot", "mix_position"]
+    assert sorted(got.select(docs.columns).collect()) == sorted(docs.collect())
+    assert sorted(r.mix_position for r in got.collect()) == list(range(40))
