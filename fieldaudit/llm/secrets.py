@@ -1,8 +1,9 @@
 """Secrets in texts, also under layers of encoding.
 
 A worklist holds the text and everything decoded from it. Each layer is scanned, then searched for URL
-escapes, character escapes and Base64 runs (compressed or not), whose contents join the list unless they
-were seen before. Findings in a layer are reported at the place in the original text they came from.
+escapes, character escapes and Base64 runs (compressed or not), whose contents join the list unless the
+same text was seen at the same place before. Findings in a layer are reported at the place in the original
+text they came from.
 """
 
 from __future__ import annotations
@@ -120,12 +121,13 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
 def secrets_in(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Start, kind and end of the open secrets, and of all secrets with those found in decoded layers."""
     base = sorted(_scan(text))
-    found, seen = set(base), {text}
+    found, seen = set(base), {(text, 0, len(text))}
     work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
     while work:
         for layer in _unwrapped(work.pop()):
-            if layer.text not in seen:
-                seen.add(layer.text)
+            key = (layer.text, layer.starts[0], layer.ends[-1]) if layer.text else None
+            if key and key not in seen:
+                seen.add(key)
                 work.append(layer)
                 found.update((layer.starts[a], kind, layer.ends[b - 1]) for a, kind, b in _scan(layer.text))
     return base, sorted(found)

@@ -46,6 +46,14 @@ def test_layers_are_unwrapped_to_the_original_place():
     assert secrets_in(f"a {layers['url']} b")[1] == [(2, 0, 2 + len(layers["url"]))]
 
 
+def test_equal_encoded_secrets_are_found_at_every_place():
+    hidden = [base64.b64encode(KEY.encode()).decode(), base64.b64encode(gzip.compress(KEY.encode())).decode()]
+    for one in hidden:
+        text = f"{one} and %41 {one}, {base64.b64encode(one.encode()).decode()}"
+        assert len(secrets_in(text)[1]) == 3
+        assert masked(text).count("[secret]") == 3 and one[:20] not in masked(text)
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, f"a {KEY} b", 25, "s"), (2, None, None, None), (3, "", 0, "s"), (3, "", 0, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string")
