@@ -27,7 +27,11 @@ NAMES = ("passw", "secret", "token", "api")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,5});|&#([0-9]{1,6});")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+# Base64 characters, also over line breaks as long as the next line has nothing else but what closes a quotation.
+BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{19}|[A-Za-z0-9+/_-]++[\x20\t]*+[\r\n])[A-Za-z0-9+/_-]++
+    (?:[\x20\t]*+(?:\r\n?|\n)[\x20\t]*+[A-Za-z0-9+/_-]++(?==*+[\x20\t]*+(?:[\r\n"'`<>)\]},;]|\Z)))*+""", re.VERBOSE)
+SHORTEST = 19  # characters of an encoded name of five letters, a sign and a value of eight
+COMPRESSED = re.compile(r"H4sI|eA|eF|eJ|eN")
 REPORT = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 PIECE, OVERLAP = 8 << 20, 1 << 16
 
@@ -74,31 +78,66 @@ def _character(m: re.Match) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
 
-def _inflated(data: bytes) -> Iterator[str]:
-    """A compressed text in overlapping pieces, so that its size doesn't matter."""
-    reader, held = zlib.decompressobj(47), b""
-    while data and not reader.eof:
+def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """What compressed data holds, in parts, each with the number of bytes read so far; damaged data up to the damage."""
+    reader, at, step = zlib.decompressobj(47), 0, 1024
+    while at < len(data) and not reader.eof:
+        before = reader.copy()
         try:
-            new = reader.decompress(data, PIECE)
+            new = reader.decompress(data[at:at + step])
         except zlib.error:
-            break
-        held, data = held[-OVERLAP:] + new, reader.unconsumed_tail
-        if new:
-            yield held.decode("utf-8", "replace")
+            if step == 1:
+                return
+            reader, step = before, 1
+            continue
+        at += step
+        yield new, min(at, len(data)) - len(reader.unused_data)
+
+
+def _pieces(data: bytes) -> Iterator[str]:
+    """A compressed text in overlapping pieces, so that its size doesn't matter."""
+    held = bytearray()
+    for new, _ in _inflated(data):
+        held += new
+        if len(held) > PIECE:
+            yield held.decode("latin-1")
+            del held[:-OVERLAP]
+    yield held.decode("latin-1")
 
 
-def _contents(run: str) -> Iterator[tuple[str, bool]]:
-    """Texts in a Base64 run, and whether their characters lie in order, three to four of the run's."""
-    run = run.rstrip("=").translate({45: 43, 95: 47})
-    data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        yield from ((text, False) for text in _inflated(data))
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if text.replace("\n", " ").replace("\t", " ").replace("\r", " ").isprintable():
-        yield text, len(text) == len(data)
+def _decoded(run: str) -> bytes:
+    run = run[:len(run) - (len(run) % 4 == 1)].translate({45: 43, 95: 47})
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _from_base64(layer: Layer, places: Sequence[int], firsts: Sequence[int]) -> Iterator[Layer]:
+    """Contents of the Base64 characters at ``places``, read from each of ``firsts``.
+
+    Secrets and escapes are ASCII, so bytes become one character each, whatever the encoding of the rest.
+    """
+    run = "".join([layer.text[i] for i in places])
+    for first in firsts:
+        inner = _decoded(run[first:]).decode("latin-1")
+        begins = [places[first + i * 4 // 3] for i in range(len(inner))]
+        stops = [places[first + ((i + 1) * 4 + 2) // 3 - 1] for i in range(len(inner))]
+        yield Layer(inner, [layer.starts[i] for i in begins], [layer.ends[i] for i in stops])
+
+
+def _from_compressed(layer: Layer, places: Sequence[int], first: int) -> Iterator[Layer]:
+    """The compressed text that begins at ``places[first]``, if there is one; all of it comes from the whole run."""
+    size, read = 1 << 12, 0
+    while True:  # take in more of the run only while the data goes on
+        data = _decoded("".join([layer.text[i] for i in places[first:first + size]]))
+        read = max((n for _, n in _inflated(data)), default=0)
+        if read < len(data) or first + size >= len(places):
+            break
+        size *= 4
+    if read:
+        stop = places[first + (read * 4 + 2) // 3 - 1] + 1
+        while layer.text[stop:stop + 1] == "=":
+            stop += 1
+        for inner in _pieces(data):
+            yield Layer(inner, [layer.starts[places[first]]] * len(inner), [layer.ends[stop - 1]] * len(inner))
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -107,21 +146,26 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
         yield from _replaced(layer, PERCENT, lambda m: bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"))
     if "\\" in text or "&#" in text:
         yield from _replaced(layer, ESCAPE, _character)
-    if _longest_word(text) >= 20:
-        for m in BASE64.finditer(text):
-            for inner, aligned in _contents(m[0]):
-                if aligned:
-                    place = [m.start() + i * 4 // 3 for i in range(len(inner))]
-                    stop = [min(m.end() - 1, m.start() + ((i + 1) * 4 + 2) // 3 - 1) for i in range(len(inner))]
-                    yield Layer(inner, [layer.starts[i] for i in place], [layer.ends[i] for i in stop])
-                else:
-                    yield Layer(inner, [layer.starts[m.start()]] * len(inner), [layer.ends[m.end() - 1]] * len(inner))
+    for m in BASE64.finditer(text):
+        if m.end() - m.start() < SHORTEST:
+            continue
+        lines = [range(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"[^\s]+", m[0])]
+        places = [i for line in lines for i in line] if len(lines) > 1 else lines[0]
+        # Words may stand before the encoded text, so it can begin at any of four characters.
+        yield from _from_base64(layer, places, range(min(4, len(places))))
+        first = 0
+        for line in lines:
+            if len(lines) > 1 and len(line) >= SHORTEST:
+                yield from _from_base64(layer, line, [0])
+            if COMPRESSED.match(text, line.start):
+                yield from _from_compressed(layer, places, first)
+            first += len(line)
 
 
 def secrets_in(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Start, kind and end of the open secrets, and of all secrets with those found in decoded layers."""
     base = sorted(_scan(text))
-    found, seen = set(base), {(text, 0, len(text))}
+    hidden, seen = {}, {(text, 0, len(text))}
     work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
     while work:
         for layer in _unwrapped(work.pop()):
@@ -129,8 +173,10 @@ def secrets_in(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, i
             if key and key not in seen:
                 seen.add(key)
                 work.append(layer)
-                found.update((layer.starts[a], kind, layer.ends[b - 1]) for a, kind, b in _scan(layer.text))
-    return base, sorted(found)
+                for a, kind, b in _scan(layer.text):  # a line alone may hold only the beginning of a secret
+                    place = layer.starts[a], kind
+                    hidden[place] = max(hidden.get(place, 0), layer.ends[b - 1])
+    return base, sorted({*base, *((a, kind, b) for (a, kind), b in hidden.items())})
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

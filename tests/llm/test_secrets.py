@@ -54,6 +54,25 @@ def test_equal_encoded_secrets_are_found_at_every_place():
         assert masked(text).count("[secret]") == 3 and one[:20] not in masked(text)
 
 
+def test_base64_of_any_bytes_and_over_line_breaks():
+    def wrapped(data, width=76, end="\n"):
+        one = base64.b64encode(data).decode()
+        return end.join(one[i:i + width] for i in range(0, len(one), width))
+
+    odd = [b"\xef\xbb\xbf", "\u00a0".encode(), b"\0", b"\f", b"\xff\xfe\x80"]  # made-up text with bytes that don't print or aren't UTF-8
+    hidden = [wrapped(before + KEY.encode() + after) for before in odd for after in (b"", b" \xff")]
+    hidden += [wrapped(b"x" * n + b" " + KEY.encode() + b" " + b"y" * 90, width, end) for n in range(30, 60) for width, end in ((76, "\n"), (64, "\r\n"), (17, "\n  "))]
+    noise = random.Random(5).randbytes(300).hex()[:599]
+    hidden += [wrapped(gzip.compress(f"{noise} {KEY}".encode())), base64.b64encode(b"token=hunter22").decode().rstrip("=")]
+    for one in hidden:
+        for text in (f"see {one}", f'Key\n{one}\nThe rest "{one}"'):
+            found = secrets_in(text)[1]
+            places = [text.index(one) + i * (text.rindex(one) - text.index(one)) for i in range(text.count(one))]
+            assert all(any(p <= a < b <= p + len(one) for a, kind, b in found if kind == 0) for p in places), text
+            assert all(any(p <= a < b <= p + len(one) for p in places) for a, _, b in found), text
+            assert not secrets_in(masked(text, "*"))[1]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, f"a {KEY} b", 25, "s"), (2, None, None, None), (3, "", 0, "s"), (3, "", 0, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string")
