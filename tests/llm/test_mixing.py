@@ -1,6 +1,8 @@
 """Mixing keeps every row once and every source within one block of its share."""
 
-from fieldaudit.llm.mixing import fair_slots, mixed, phases
+from collections import Counter
+
+from fieldaudit.llm.mixing import fair_slots, mixed
 
 
 def test_every_prefix_is_less_than_one_block_off():
@@ -12,13 +14,23 @@ def test_every_prefix_is_less_than_one_block_off():
                 assert abs(k * period - slot * shares[name]) < period and abs((k + 1) * period - (slot + 1) * shares[name]) < period
 
 
-def test_phases_place_all_blocks_once():
+def test_all_blocks_are_placed_once():
     blocks, shares = {"a": 40, "b": 3, "c": 17, "d": 0}, {"a": 2, "b": 5, "c": 1, "d": 4}
-    seen = []
-    for p in phases(blocks, shares):
-        for name, slots in p.slots.items():
-            seen += [p.start + k // len(slots) * p.period + slots[k % len(slots)] for k in range(p.blocks[name])]
-    assert sorted(seen) == list(range(60))
+    slots = fair_slots(shares, blocks)
+    assert {name: len(own) for name, own in slots.items()} == blocks
+    assert sorted(s for own in slots.values() for s in own) == list(range(60))
+
+
+def test_every_source_of_many_keeps_its_share(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "case when id < 1500 then concat('s', id % 300) when id < 2400 then 'big' else concat('t', id % 60) end source")
+    got = mixed(docs, block_docs=1, bucket_docs=50).orderBy("mix_slot").collect()
+    assert [r.mix_slot for r in got] == list(range(3000)) and {r.mix_source for r in got} == {r.source for r in got}
+    sizes = Counter(r.source for r in got)
+    total, seen = sum(n ** 0.5 for n in sizes.values()), Counter()
+    until = int(min(n ** 0.5 for n in sizes.values()) * total)  # here the first sources run out
+    for slot, r in enumerate(got[:until], 1):
+        seen[r.source] += 1
+        assert all(abs(seen[name] - slot * n ** 0.5 / total) < 1 + 1e-6 for name, n in sizes.items())
 
 
 def test_all_rows_stay_and_sources_interleave(spark):
