@@ -55,3 +55,15 @@ def test_columns_with_clashing_names_stay(spark):
     assert got.columns == [*docs.columns, "mix_source", "mix_block", "mix_slot", "mix_position"]
     assert sorted(got.select(docs.columns).collect()) == sorted(docs.collect())
     assert sorted(r.mix_position for r in got.collect()) == list(range(40))
+
+
+def test_long_mix_keeps_to_unrounded_weights():
+    blocks = {"third": 20_000} | {f"s{i}": 2105 for i in range(19)}
+    weights = {name: n ** 0.5 for name, n in blocks.items()}
+    total, slots = sum(weights.values()), fair_slots(weights, blocks)
+    until = min(n / weights[name] for name, n in blocks.items()) * total  # here the first sources run out
+    assert until > 20_000
+    for name, own in slots.items():
+        for k, slot in enumerate(own):
+            if slot < until - 1:
+                assert abs(k - slot * weights[name] / total) < 1 + 1e-6 and abs(k + 1 - (slot + 1) * weights[name] / total) < 1 + 1e-6
