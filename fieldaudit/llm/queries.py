@@ -44,8 +44,8 @@ def license_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document in a mix of all sources with tempered weights."""
-    return mixing.mixed(table(spark, root, "documents").select("doc_id", "source"))
+    """Every document with its place in a mix of all sources with tempered weights."""
+    return mixing.mixed(table(spark, root, "documents"))
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
