@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are recognised by their format. They
 then serve as seeds: the words before them form lexical patterns ("reach me at ..."), patterns are scored
-by how surely they introduce personal data, and confident patterns mark identifiers of unknown format.
+by how surely they introduce personal data, and confident patterns mark identifiers of unknown format,
+user names without a digit too.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.llm.expressions import ascii_lower, matches
+from fieldaudit.llm.expressions import ascii_lower, bound, matches
 from fieldaudit.llm.storage import stored
 
 KINDS = ["email", "ip", "card", "phone", "context"]
@@ -21,7 +22,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
+SPACE = r"\x20\x09-\x0D"
+WORD = rf"[{SPACE}]*+[^{SPACE}]++"
 
 
 def base_spans(text: Column) -> Column:
@@ -44,30 +46,79 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
-def _tokens(text: Column) -> Column:
-    """Words with a digit: ``start``, ``end``, ``match`` and ``cue``, the two words before them in lower case."""
-    def cue(m: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - 59, F.lit(1)), F.least(m["start"], F.lit(60)))
-        return ascii_lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]+[\x20\x09]+[^\x20\x09-\x0D]+)[\x20\x09]+$", 1))
-    return F.transform(matches(text, TOKEN), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("match"), cue(m).alias("cue")))
+def _words(text: Column) -> Column:
+    """Words in lower case, each with the white space before it."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
-def confident_instances(tokens: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.9) -> DataFrame:
-    """Score cues and instances against each other and return the (``cue``, ``match``) pairs to trust.
+def _bare(word: Column) -> Column:
+    return F.ltrim(word, F.lit(" \t\n\x0b\x0c\r"))
 
-    ``tokens`` has ``cue``, ``match`` and ``seed``. A cue's score is the mean belief in the different
-    instances it introduces, if at least ``support`` are believed in; an instance is believed as much as its
-    best cue, seeds fully. Beliefs spread from seeds for ``rounds`` rounds.
+
+def _seeds(text: Column, base: Column) -> Column:
+    """Every span of a fixed format: ``match``, and ``cue``, the two words before it on its line in lower case."""
+    def cue(b: Column) -> Column:
+        before = F.substring(text, F.greatest(b["start"] - 255, F.lit(1)), F.least(b["start"], F.lit(256)))
+        return ascii_lower(F.regexp_extract(before, rf"([^{SPACE}]++[\x20\t]++[^{SPACE}]++)[\x20\t]++[^{SPACE}]*+$", 1))
+    return F.transform(base, lambda b: F.struct(cue(b).alias("cue"), F.substring(text, b["start"] + 1, b["end"] - b["start"]).alias("match")))
+
+
+def _introduced(text: Column, base: Column, cues: list[str]) -> Column:
+    """What follows ``cues``: ``start``, ``end``, ``cue``, ``match`` (a word, or the span of a fixed format it is part of) and ``seed``."""
+    def of_words(words: Column) -> Column:
+        cue = lambda i: F.concat(_bare(F.get(words, i - 2)), F.get(words, i - 1))
+        places = F.filter(F.sequence(F.lit(2), F.greatest(F.size(words), F.lit(2))),
+                          lambda i: cue(i).isin(cues) & ~F.get(words, i).rlike(r"^[\x20\t]*+[\x0A-\x0D]"))
+
+        def found(i: Column) -> Column:
+            end = F.aggregate(F.slice(words, 1, i + 1), F.lit(0), lambda n, word: n + F.length(word))
+            return F.struct((end - F.length(_bare(F.get(words, i)))).alias("start"), end.alias("end"), cue(i).alias("cue"), _bare(F.get(words, i)).alias("word"))
+        return F.transform(places, found)
+
+    def judged(t: Column) -> Column:
+        span = F.get(F.filter(base, lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])), F.lit(0))
+        match = F.coalesce(F.substring(text, span["start"] + 1, span["end"] - span["start"]), t["word"])
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), t["cue"].alias("cue"), match.alias("match"), span.isNotNull().alias("seed"))
+    return F.transform(bound(_words(text), of_words), judged)
+
+
+def _supported(instances: DataFrame, support: int) -> set[str]:
+    counts = instances.filter("cue <> ''").distinct().groupBy("cue").count()
+    return {r["cue"] for r in counts.filter(F.col("count") >= support).select("cue").collect()}
+
+
+def confident_cues(found: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.9) -> list[str]:
+    """Score cues and instances against each other and return the cues to trust.
+
+    ``found`` has ``text`` and ``base``. A cue's score is the mean belief in the different instances it
+    introduces, whatever they look like, if at least ``support`` are believed in; an instance is believed as
+    much as its best cue, seeds fully. Beliefs spread from seeds for ``rounds`` rounds. Only cues of enough
+    believed instances can pass, so the texts are searched for what these introduce and no other word is kept.
     """
-    graph = stored(tokens.filter("cue <> ''").groupBy("cue", "match").agg(F.max(F.col("seed").cast("double")).alias("seed")))
-    belief = graph.select("match", "seed").groupBy("match").agg(F.max("seed").alias("belief"))
-    cues = None
-    for _ in range(rounds):
-        cues = stored(graph.join(belief, "match").groupBy("cue").agg(F.avg("belief").alias("score"), F.count_if(F.col("belief") >= confidence).alias("n"))
-                      .filter((F.col("score") >= confidence) & (F.col("n") >= support)).select("cue", "score"))
-        belief = (graph.join(cues, "cue", "left").groupBy("match")
-                  .agg(F.max(F.greatest("seed", F.coalesce("score", F.lit(0.0)))).alias("belief")))
-    return graph.filter("seed = 0").join(cues, "cue").select("cue", "match")
+    cues = _supported(found.filter(F.size("base") > 0).select(F.inline(_seeds(F.col("text"), F.col("base")))), support)
+    trusted, believed = [], None
+    for left in reversed(range(rounds)):
+        if not cues:
+            break
+        graph = stored(found.select(F.inline(_introduced(F.col("text"), F.col("base"), sorted(cues))))
+                       .groupBy("cue", "match").agg(F.max(F.col("seed").cast("double")).alias("belief")))
+        if believed is not None:
+            graph = graph.join(believed, "match", "left").select("cue", "match", F.greatest("belief", F.coalesce("score", F.lit(0.0))).alias("belief"))
+        scores = (graph.groupBy("cue").agg(F.avg("belief").alias("score"), F.count_if(F.col("belief") >= confidence).alias("n"))
+                  .filter((F.col("score") >= confidence) & (F.col("n") >= support)).select("cue", "score"))
+        scores = stored(scores)
+        before, trusted = trusted, sorted(r["cue"] for r in scores.select("cue").collect())
+        if not left or trusted == before:
+            break
+        believed = stored(graph.filter("belief < 1").join(scores, "cue").groupBy("match").agg(F.max("score").alias("score")))
+        if believed.isEmpty():
+            break
+        words = F.col("words")
+        triples = found.select(_words(F.col("text")).alias("words")).select(F.inline(F.arrays_zip(
+            words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b"), F.slice(words, 3, F.greatest(F.size(words), F.lit(1))).alias("c"))))
+        again = triples.select(F.concat(_bare(F.col("a")), "b").alias("cue"), _bare(F.col("c")).alias("match")).join(believed, "match")
+        cues |= _supported(again.select("cue", "match"), support)
+    return trusted
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -79,16 +130,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    has_digit = text.rlike("[0-9]")
-    found = docs.select("doc_id", base_spans(text).alias("base"), F.when(has_digit, _tokens(text)).alias("tokens"))
-    found = stored(found.withColumn("row", F.monotonically_increasing_id()))
-    overlaps = F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
-    tokens = found.select("row", "base", F.explode("tokens").alias("t")).select("row", "t.*", overlaps.alias("seed"))
-    more = (tokens.filter("not seed").join(confident_instances(tokens), ["cue", "match"])
-            .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more")))
-    both = found.join(more, "row", "left")
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
+    found = stored(docs.select("doc_id", text.alias("text"), base_spans(text).alias("base")))
+    cues = confident_cues(found)
+    spans = F.col("base")
+    if cues:
+        new = F.filter(_introduced(F.col("text"), spans, cues), lambda t: ~t["seed"])
+        spans = F.array_sort(F.concat("base", F.transform(new, lambda t: F.struct(t["start"].alias("start"), F.lit(4).alias("kind"), t["end"].alias("end")))))
     names = F.array(*map(F.lit, KINDS))
     written = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
     count = lambda k: F.size(F.filter("base", lambda x: x["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-    return both.select("doc_id", *map(count, range(4)), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(spans).alias("spans"))
+    return found.select("doc_id", *map(count, range(4)), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(spans).alias("spans"))

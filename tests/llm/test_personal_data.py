@@ -45,5 +45,13 @@ def test_contexts_of_seeds_find_unknown_identifiers(spark):
     assert got[100] == f"context:{at}:{at + 14}" and got[101] == "" and got[None] == "context:12:26"
 
 
+def test_seeds_and_identifiers_need_no_digit(spark):
+    names = [a + b for a in ("ann", "bob", "cleo", "dora") for b in "klmnopqrst"]
+    rows = [(i, f"Some words.\nPlease write to {name}@mail.example or later") for i, name in enumerate(names)]
+    rows += [(100, "Please write to zxspectrum today"), (101, "Please write\nto everyone, write to\nnobody")]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == "context:16:26" and got[101] == "" and got[0] == "email:28:45"
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
