@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldaudit.llm import contamination, licenses, mixing, near_duplicates, page_text, quality_model, quality_rules, secrets
+from fieldaudit.llm import contamination, licenses, mixing, near_duplicates, page_text, quality_model, quality_rules, secrets, vector_search
 from fieldaudit.llm import personal_data as personal
 from fieldaudit.llm import repeated_spans as spans
 
@@ -61,3 +62,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.page_texts(table(spark, root, "pages"))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding by the inner product of whole-numbered vectors."""
+    vectors = table(spark, root, "embeddings")
+    finite = ~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = vectors.filter(finite).select(F.col("vec_id").alias("id"), vector_search.whole_numbers(F.col("embedding")).alias("v"))
+    found = vector_search.top_products(vectors, F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
