@@ -6,6 +6,7 @@ periods.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,18 @@ from fieldaudit.operators.names import supervisor_lookup as _supervisor_lookup
 from fieldaudit.operators.related import related_counts as _related_counts
 from fieldaudit.operators.scope import area_or_staff_owner
 from fieldaudit.operators.scope import exclude_test_records as _exclude_test_records
+from fieldaudit.operators.similar import similar_texts
 from fieldaudit.operators.sites import expand_parent_sites as _expand_parent_sites
 from fieldaudit.operators.units import county_to_unit as _county_to_unit
-from fieldaudit.plans import compare, corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
-from fieldaudit.plans import progress, scorecard, sites_report, surveys
+from fieldaudit.plans import attendance, compare, corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
+from fieldaudit.plans import progress, scorecard, site_spans, sites_report, surveys
 from fieldaudit.plans.duplicate_sites import duplicate_sites as _duplicate_sites
 from fieldaudit.plans.rules import coalitions, indirect, partnerships, program_activities, pse
 from fieldaudit.session import shared_folder
+from fieldaudit.sources import history
 from fieldaudit.sources.ingest import ingest_counts
 from fieldaudit.sources.schemas import EXPORT_TABLES
+from fieldaudit.sources.sinks import stored
 from fieldaudit.sources.tables import Tables
 from fieldaudit.streaming.sessions import monthly_attendance, start_session_landing
 
@@ -110,6 +114,27 @@ def session_stream(spark, root) -> DataFrame:
     return monthly_attendance(spark, target)
 
 
+def partnership_history(spark, root) -> DataFrame:
+    """Every version of each partnership over the exports of 13 and 25 October 2024."""
+    t, path = _t(spark, root), f"{shared_folder(spark)}/history-{uuid.uuid4().hex}"
+    history.load_export(t.partnerships_previous, path, dt.date(2024, 10, 13), first=True)
+    history.load_export(t.partnerships, path, dt.date(2024, 10, 25))
+    found = history.versions(spark, path, t.partnerships.schema)
+    return found.select("partnership_id", "valid_from", "valid_to", *t.partnerships.columns[1:])
+
+
+def implausible_attendance(spark, root) -> DataFrame:
+    sessions = stored(attendance.settled_sessions(_t(spark, root)))
+    return attendance.implausible_attendance(sessions, stored(attendance.attendance_summary(sessions)))
+
+
+def similar_accounts(spark, root) -> DataFrame:
+    """Accounts whose names differ by at most two typing errors; case and spacing don't matter."""
+    name = F.lower(F.trim(F.regexp_replace("full_name", r"(?U)\s+", " ")))
+    users = _t(spark, root).users.select("user_id", name.alias("name"))
+    return similar_texts(users, "user_id", "name").withColumnRenamed("similar_id", "similar_user_id")
+
+
 def survey_unknown_coalition(spark, root) -> DataFrame:
     return surveys.unknown_coalition(_t(spark, root), CFG)
 
@@ -205,6 +230,18 @@ def metric_restatement(spark, root) -> DataFrame:
     return evaluation.metric_restatement(_t(spark, root), CFG)
 
 
+def unit_breakdown(spark, root) -> DataFrame:
+    return evaluation.unit_breakdown(_t(spark, root), CFG)
+
+
+def sites_by_span(spark, root) -> DataFrame:
+    """Store the sites of each month of the fiscal year in a new shared folder, then count them for every span."""
+    t, folder, months = _t(spark, root), f"{shared_folder(spark)}/month-sites-{uuid.uuid4().hex}", site_spans.year_months(CFG)
+    for month in months:
+        site_spans.write_month(t, folder, month, CFG)
+    return site_spans.sites_by_span(spark, folder, months)
+
+
 def quarterly_evaluation(spark, root) -> DataFrame:
     return evaluation.quarterly_evaluation(_t(spark, root), CFG)
 

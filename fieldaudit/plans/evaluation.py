@@ -15,6 +15,7 @@ from fieldaudit.functions.options import GOAL_COLUMNS, count_selected, goal_list
 from fieldaudit.functions.periods import quarter_of
 from fieldaudit.operators.quarters import cumulative_quarters, spread, ytd_count, ytd_distinct, ytd_sum, ytd_top
 from fieldaudit.operators.scope import area_is, areas_contain, exclude_test_records
+from fieldaudit.operators.units import county_to_unit
 from fieldaudit.plans.rules import program_activities as pa_rules
 from fieldaudit.sources.sinks import stored
 
@@ -59,8 +60,17 @@ def program_activities(t, cfg: ReportConfig) -> DataFrame:
     return _placed(_program_scope(t, cfg), "created", cfg)
 
 
+def _pse_scope(t, cfg: ReportConfig) -> DataFrame:
+    return exclude_test_records(t.pse_activities, "name", cfg, site_col=None)
+
+
 def pse_activities(t, cfg: ReportConfig) -> DataFrame:
-    return _placed(exclude_test_records(t.pse_activities, "name", cfg, site_col=None), "created", cfg)
+    return _placed(_pse_scope(t, cfg), "created", cfg)
+
+
+def goal_scope(t, cfg: ReportConfig) -> tuple[DataFrame, DataFrame]:
+    """Program and PSE activities of any date whose sites count towards the grant goals."""
+    return _program_scope(t, cfg), _pse_scope(t, cfg)
 
 
 def coalitions(t, cfg: ReportConfig) -> DataFrame:
@@ -181,6 +191,21 @@ def demographics(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
                        F.when(F.col("total") != 0, pct).cast("double").alias("percent"))
 
 
+def unit_breakdown(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Activities, sites and participants by unit, setting and quarter of creation, with all subtotals.
+
+    ``level`` names the columns a row is broken down by; the others are null, as are unknown units and settings.
+    """
+    keys = ["unit", "setting", "quarter"]
+    pa = program_activities(t, cfg).select("unit", "setting", F.col("q").alias("quarter"), "site_id", "participants_total")
+    pa = county_to_unit(pa, "unit", t.county_units, "unit")
+    # One row per site and cell before the levels are spread out.
+    sites = pa.groupBy(*keys, "site_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("participants_total", F.lit(0))).alias("p"))
+    rolled = sites.cube(*keys).agg(F.grouping_id().alias("gid"), F.sum("n").alias("activities"), F.count_distinct("site_id").alias("sites"), F.sum("p").alias("participants"))
+    level = F.concat_ws(",", *(F.when(F.col("gid").bitwiseAND(4 >> i) == 0, F.lit(k)) for i, k in enumerate(keys)))
+    return rolled.filter("activities > 0").select(level.alias("level"), *keys, "activities", "sites", "participants")
+
+
 def direct_participants(t, cfg: ReportConfig = ReportConfig(), exact: bool = False) -> DataFrame:
     """Direct-education participants counted once per goal of each activity with a site; ``exact`` counts
     every activity's participants once, with or without goals and site."""

@@ -135,6 +135,12 @@ SELECT DISTINCT program_id AS record_id, child_id, flag FROM (
 )
 ) f JOIN (SELECT DISTINCT program_id, reported_by_email, unit FROM program_activities) r ON r.program_id = f.record_id
 UNION ALL
+SELECT 'Program Activities' AS module, f.record_id, f.child_id, 'activity_no_goals' AS flag,
+    lower(trim(r.reported_by_email)) AS owner_email, r.unit AS unit_label
+FROM (
+{fcs_activity_rules}
+) f JOIN (SELECT DISTINCT program_id, reported_by_email, unit FROM program_activities) r ON r.program_id = f.record_id
+UNION ALL
 SELECT 'PSE Site Activities' AS module, f.record_id, f.child_id, f.flag,
     lower(trim(r.reported_by_email)) AS owner_email, r.pse_unit AS unit_label
 FROM (

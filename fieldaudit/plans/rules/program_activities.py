@@ -91,12 +91,12 @@ def findings(t, cfg: ReportConfig = ReportConfig(), dedupe: bool = True) -> Data
     return finalize(record.unionByName(child), dedupe)
 
 
-def fcs_findings(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def fcs_findings(t, cfg: ReportConfig = ReportConfig(), dedupe: bool = True) -> DataFrame:
     """Family Consumer Science activities served by the SNAP-Ed team that name no FCS goal."""
     df = with_owner(t.program_activities.filter(areas_contain("program_areas", cfg.fcs_area)), "unit")
     goals = option_columns(df, "fcs_goal")
     rule = [("fcs_activity_no_goals", (F.col("fcs_team_snap_ed") == 1) & ~any_selected(goals))]
-    return finalize(emit(df, "program_id", None, rule, CARRY))
+    return finalize(emit(df, "program_id", None, rule, CARRY), dedupe)
 
 
 def collapse_child_rows(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
