@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldaudit.llm import wordhash
@@ -82,32 +82,50 @@ class PassageIndex:
         return covered, items
 
 
-def _scan(frame: DataFrame, index: PassageIndex, last: bool) -> DataFrame:
-    """Add the covered word positions and item ids of one part of the benchmark to every row."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
-                        ("hit_words", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
-    shared = frame.sparkSession.sparkContext.broadcast(index)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for batch in batches:
-            for row, end, data, offsets in wordhash.text_slices(batch.column(1)):
-                rows = batch.slice(row, end - row)
-                starts, ends, hashes, first = wordhash.words(data, offsets)
-                hit, items = rows.column(3).to_pylist(), rows.column(4).to_pylist()
-                found = index.candidates(hashes)
-                owner = [np.searchsorted(first, at, "right") - 1 for _, at in found]
-                for r in np.unique(np.concatenate(owner)) if owner else ():
-                    a, b = first[r], first[r + 1]
-                    words = [data[s:e].tobytes().lower() for s, e in zip(starts[a:b], ends[a:b])]
-                    covered, own = index.hits(words, [(n, at[of == r] - a) for (n, at), of in zip(found, owner)])
-                    hit[r] = sorted(covered.union(hit[r]))
-                    items[r] = items[r] + [index.items[i] for i in own]
-                text = pa.nulls(len(rows), pa.string()) if last else rows.column(1)
-                yield pa.RecordBatch.from_arrays([rows.column(0), text, pa.array(np.diff(first)), pa.array(hit, schema.field(3).type),
-                                                  pa.array(items, schema.field(4).type)], schema=schema)
-
-    return frame.mapInArrow(of_batches, "doc_id long, text string, n_words long, hit_words array<int>, items array<string>")
+FOUND = pa.struct([("n_words", pa.int64()), ("hit_words", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
+FOUND_TYPE = "n_words long, hit_words array<int>, items array<string>"
+
+
+def _scan(spark: SparkSession, text: Column, before: Column, index: PassageIndex) -> Column:
+    """What was found ``before``, with the word positions and items of one more part of the benchmark."""
+    shared = spark.sparkContext.broadcast(index)
+
+    def of_texts(texts: pa.Array, before: pa.Array) -> pa.Array:
+        index, parts = shared.value, []
+        for row, end, data, offsets in wordhash.text_slices(texts):
+            done = before.slice(row, end - row)
+            starts, ends, hashes, first = wordhash.words(data, offsets)
+            hit, items = done.field("hit_words").to_pylist(), done.field("items").to_pylist()
+            found = index.candidates(hashes)
+            owner = [np.searchsorted(first, at, "right") - 1 for _, at in found]
+            for r in np.unique(np.concatenate(owner)) if owner else ():
+                a, b = first[r], first[r + 1]
+                words = [data[s:e].tobytes().lower() for s, e in zip(starts[a:b], ends[a:b])]
+                covered, own = index.hits(words, [(n, at[of == r] - a) for (n, at), of in zip(found, owner)])
+                hit[r] = sorted(covered.union(hit[r]))
+                items[r] = items[r] + [index.items[i] for i in own]
+            columns = [pa.array(np.diff(first)), pa.array(hit, FOUND[1].type), pa.array(items, FOUND[2].type)]
+            parts.append(pa.StructArray.from_arrays(columns, fields=list(FOUND)))
+        return pa.concat_arrays(parts) if parts else pa.array([], FOUND)
+
+    return F.arrow_udf(of_texts, FOUND_TYPE)(text, before)
+
+
+def _overlap(text: Column, benchmark: DataFrame, window: int, part_bytes: int) -> Column:
+    """Words of the text, positions of those in benchmark passages, and the items these belong to."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = total // part_bytes + 1
+    found = F.struct(F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<int>)").alias("hit_words"), F.expr("cast(array() as array<string>)").alias("items"))
+    for part in range(parts):
+        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        found = _scan(benchmark.sparkSession, text, found, PassageIndex.of([tuple(r) for r in own.collect()], window))
+    return found
+
+
+def _contaminated(found: Column, one_in: int) -> Column:
+    n_hit = F.size(found["hit_words"])
+    return (n_hit > 0) & (n_hit.cast("long") * one_in >= found["n_words"])
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, part_bytes: int = 2 << 20) -> DataFrame:
@@ -120,21 +138,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, o
     against all documents, so a benchmark of any size works. Null texts have no words, repeated items count
     once per id, items without an id are named by the empty string, and other columns are ignored.
     """
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = total // part_bytes + 1
-    found = docs.selectExpr("cast(doc_id as long) doc_id", "text", "0L n_words", "cast(array() as array<int>) hit_words", "cast(array() as array<string>) items")
-    for part in range(parts):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        found = _scan(found, PassageIndex.of([tuple(r) for r in own.collect()], window), part == parts - 1)
-    ids = F.array_sort(F.array_distinct("items"))
-    n_hit = F.size("hit_words").cast("long")
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
-                        ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"))
-
-
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that are not contaminated; rows without an id all stay."""
-    found = benchmark_overlap(docs, benchmark, **settings).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _overlap(F.col("text"), benchmark, window, part_bytes).alias("found"))
+    ids = F.array_sort(F.array_distinct("found.items"))
+    return found.select("doc_id", "found.n_words", F.size("found.hit_words").cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), _contaminated(F.col("found"), one_in).alias("contaminated"))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, part_bytes: int = 2 << 20) -> DataFrame:
+    """The documents that are not contaminated, see ``benchmark_overlap``, unchanged.
+
+    Each row is judged by its text alone, with or without an id. Null texts stay, and so do repeated rows.
+    """
+    return docs.filter(~_contaminated(_overlap(F.col("text"), benchmark, window, part_bytes), one_in))

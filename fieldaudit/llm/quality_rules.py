@@ -7,12 +7,14 @@ rejections per second, and a text that one of them rejects is not looked at by t
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.llm.expressions import bound
+from fieldaudit.llm.storage import stored
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -65,19 +67,38 @@ def rules(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
-def cheapest_first(docs: DataFrame, sample_rows: int = 300) -> list[str]:
-    """Rule names by rejections per second on the first ``sample_rows`` texts; decides speed, never results."""
-    texts = [r.text for r in docs.select(F.coalesce("text", F.lit("")).alias("text")).take(sample_rows)]
-    if not texts:
-        return list(rules(F.lit(""), F.array(F.lit(""))))
-    sample = docs.sparkSession.range(1).select(F.explode(F.lit(texts)).alias("text")).withColumn("words", words_of(F.col("text"))).cache()
-    sample.count()
+def _seconds(sample: DataFrame, rejects: Column, times: int) -> tuple[float, int]:
+    """How long it takes to judge every sample text ``times`` times, and how many are rejected."""
+    again = sample.select("text", "words", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    began = time.perf_counter()
+    rejected = again.agg(F.count_if(rejects)).first()[0]
+    return time.perf_counter() - began, rejected // times
+
+
+def cheapest_first(docs: DataFrame, sample_rows: int = 300, sample_chars: int = 100_000, conditions: Callable[[Column, Column], dict[str, Column]] = rules) -> list[str]:
+    """Names of the ``conditions`` by rejections per second on a sample; decides speed, never results.
+
+    The sample is the first ``sample_rows`` texts of at most ``sample_chars`` characters. It is judged over and over
+    until a rule's own time stands out from that of starting a job, which a condition that does nothing shows.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(text.alias("text")).filter(F.length("text") <= sample_chars).take(sample_rows)
+    names = conditions(F.col("text"), F.col("words"))
+    if not rows:
+        return list(names)
+    # Stored, as texts inside query plans would fill the driver's memory.
+    sample = stored(docs.sparkSession.createDataFrame(rows, "text string").coalesce(1).withColumn("words", words_of(F.col("text"))))
+    nothing = F.length("text") < 0
+    _seconds(sample, nothing, 1)
+    start = min(_seconds(sample, nothing, 1)[0] for _ in range(3))
     gain = {}
-    for name, rejects in rules(F.col("text"), F.col("words")).items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        gain[name] = rejected / (time.perf_counter() - began)
-    sample.unpersist()
+    for name, rejects in names.items():
+        times = 1
+        taken, rejected = _seconds(sample, rejects, times)
+        while taken < 3 * start and times < 256:
+            times *= 4 if times > 1 else 8
+            taken, rejected = _seconds(sample, rejects, times)
+        gain[name] = rejected * times / max(taken - start, 1e-6)
     return sorted(gain, key=gain.get, reverse=True)
 
 
@@ -105,7 +126,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def without_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, unchanged."""
+    """The documents that no rule rejects, unchanged. Null and blank texts are rejected; repeated rows stay or go together."""
     order = cheapest_first(docs)
     text = F.coalesce("text", F.lit(""))
     return docs.filter(~bound(words_of(text), lambda words: _cascade(text, words, order)))

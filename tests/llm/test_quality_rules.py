@@ -3,7 +3,9 @@
 import random
 import re
 
-from fieldaudit.llm.quality_rules import quality_report, without_low_quality
+from pyspark.sql import functions as F
+
+from fieldaudit.llm.quality_rules import cheapest_first, quality_report, repeated_words, without_low_quality
 
 
 def brute(text):
@@ -38,3 +40,10 @@ def test_matches_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality_report(docs).count() == 0 and without_low_quality(docs).count() == 0
+
+
+def test_the_fast_one_of_two_rules_that_reject_alike_comes_first(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i % 7}{k % 90}" for k in range(400))) for i in range(300)], "doc_id long, text string")
+    alike = lambda text, words: {"slow": repeated_words(words) > 0, "fast": F.length(text) > 1}
+    for _ in range(3):
+        assert cheapest_first(docs, conditions=alike) == ["fast", "slow"]
