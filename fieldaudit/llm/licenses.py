@@ -126,16 +126,26 @@ def license_mentions(docs: DataFrame) -> DataFrame:
             m["start"].alias("start"), m["end"].alias("end"), r["rank"].alias("rank"), r["label"].alias("label"), r["weight"].alias("weight")))
         return F.flatten(F.transform(F.filter(table, lambda r: F.contains(words, r["keyword"])), apply))
 
-    inside = lambda a, b: (a["start"] >= b["start"]) & (a["end"] <= b["end"]) & (a["rank"] > b["rank"])
-    unshadowed = lambda all_: F.filter(all_, lambda a: ~F.exists(all_, lambda b: inside(a, b)))
+    def sweep(done: Column, a: Column) -> Column:
+        # What holds a detection stands before it in this order and has not ended yet.
+        def judged(over: Column) -> Column:
+            shadowed = F.exists(over, lambda b: (b["end"] >= a["end"]) & (b["rank"] < a["rank"]))
+            return F.struct(F.concat(over, F.array(F.struct(a["end"].alias("end"), a["rank"].alias("rank")))).alias("open"),
+                            F.when(shadowed, done["labels"]).otherwise(F.array_union(done["labels"], F.array(a["label"]))).alias("labels"),
+                            F.when(shadowed, done["weight"]).otherwise(F.greatest(done["weight"], a["weight"])).alias("weight"))
+        return bound(F.filter(done["open"], lambda b: b["end"] > a["start"]), judged)
+
+    order = lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("back"), d["rank"].alias("rank"), d["end"].alias("end"), d["label"].alias("label"), d["weight"].alias("weight"))
+    first = F.expr("struct(cast(array() as array<struct<end:int,rank:int>>) as open, cast(array() as array<string>) as labels, cast(0 as double) as weight)")
+    unshadowed = F.aggregate(F.array_sort(F.transform(detections(F.col("words")), order)), first, sweep)
     base = matches(F.col("words"), f" (?:{'|'.join(BASE)})(?= )", spaces)
-    found = found.select("doc_id", "n_words", base.alias("base"), F.when(F.col("words").isNotNull(), bound(detections(F.col("words")), unshadowed)).alias("more"))
+    found = found.select("doc_id", "n_words", base.alias("base"), F.when(F.col("words").isNotNull(), unshadowed).alias("more"))
     names = F.create_map(*[F.lit(x) for phrase, label in BASE.items() for x in (f" {phrase}", label)])
     none = F.array().cast("array<string>")
     labels = F.coalesce(F.transform("base", lambda m: names[m["match"]]), none)
-    all_labels = F.concat(labels, F.coalesce(F.col("more.label"), none))
+    all_labels = F.concat(labels, F.coalesce(F.col("more.labels"), none))
     joined = lambda x: F.array_join(F.array_sort(F.array_distinct(x)), ",")
     return found.select("doc_id", "n_words", F.coalesce(F.size("base"), F.lit(0)).cast("long").alias("n_base"),
                         F.get("base", F.lit(0))["start"].cast("long").alias("first_word"), F.get("base", F.size("base") - 1)["start"].cast("long").alias("last_word"),
                         joined(labels).alias("base_labels"), joined(all_labels).alias("labels"),
-                        F.coalesce(F.array_max("more.weight"), F.lit(0.0)).alias("score"))
+                        F.coalesce("more.weight", F.lit(0.0)).alias("score"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.llm.expressions import ascii_lower, bound, matches
+from fieldaudit.llm.expressions import STRETCH, ascii_lower, bound, matches, stretches
 from fieldaudit.llm.storage import stored
 
 KINDS = ["email", "ip", "card", "phone", "context"]
@@ -22,6 +22,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# Cues are first tried on one in so many texts.
+SHARES = (1024, 32)
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[{SPACE}]*+[^{SPACE}]++"
 
@@ -69,38 +71,72 @@ def _introduced(text: Column, base: Column, cues: list[str]) -> Column:
         cue = lambda i: F.concat(_bare(F.get(words, i - 2)), F.get(words, i - 1))
         places = F.filter(F.sequence(F.lit(2), F.greatest(F.size(words), F.lit(2))),
                           lambda i: cue(i).isin(cues) & ~F.get(words, i).rlike(r"^[\x20\t]*+[\x0A-\x0D]"))
+        length = lambda part: F.length(F.array_join(part, ""))
 
-        def found(i: Column) -> Column:
-            end = F.aggregate(F.slice(words, 1, i + 1), F.lit(0), lambda n, word: n + F.length(word))
+        def found(i: Column, before: Column) -> Column:
+            whole = F.floor((i + 1) / STRETCH).cast("int")
+            end = F.get(before, whole) + length(F.slice(words, whole * STRETCH + 1, i + 1 - whole * STRETCH))
             return F.struct((end - F.length(_bare(F.get(words, i)))).alias("start"), end.alias("end"), cue(i).alias("cue"), _bare(F.get(words, i)).alias("word"))
-        return F.transform(places, found)
 
-    def judged(t: Column) -> Column:
-        span = F.get(F.filter(base, lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])), F.lit(0))
-        match = F.coalesce(F.substring(text, span["start"] + 1, span["end"] - span["start"]), t["word"])
-        return F.struct(t["start"].alias("start"), t["end"].alias("end"), t["cue"].alias("cue"), match.alias("match"), span.isNotNull().alias("seed"))
-    return F.transform(bound(_words(text), of_words), judged)
+        def placed(places: Column) -> Column:
+            # Characters before each stretch of words; counted only in texts that have a cue.
+            sums = F.aggregate(stretches(words), F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + length(part))))
+            return F.when(F.size(places) > 0, bound(sums, lambda before: F.transform(places, lambda i: found(i, before)))).otherwise(
+                F.expr("cast(array() as array<struct<start:int,end:int,cue:string,word:string>>)"))
+        return bound(places, placed)
 
+    def judged(t: Column, parts: Column) -> Column:
+        near = F.flatten(F.transform(F.filter(parts, lambda p: (p["start"] < t["end"]) & (p["end"] > t["start"])), lambda p: p["spans"]))
+        span = F.get(F.filter(near, lambda b: (b["start"] < t["end"]) & (b["end"] > t["start"])), F.lit(0))
+        match = lambda span: F.coalesce(F.substring(text, span["start"] + 1, span["end"] - span["start"]), t["word"])
+        return bound(span, lambda span: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["cue"].alias("cue"), match(span).alias("match"), span.isNotNull().alias("seed")))
 
-def _supported(instances: DataFrame, support: int) -> set[str]:
-    counts = instances.filter("cue <> ''").distinct().groupBy("cue").count()
-    return {r["cue"] for r in counts.filter(F.col("count") >= support).select("cue").collect()}
+    # Stretches of spans with what they cover, so that few spans are compared with a word.
+    parts = F.transform(stretches(base), lambda p: F.struct(F.array_min(p["start"]).alias("start"), F.array_max(p["end"]).alias("end"), p.alias("spans")))
+    return bound(parts, lambda parts: F.transform(bound(_words(text), of_words), lambda t: judged(t, parts)))
 
 
-def confident_cues(found: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.9) -> list[str]:
+def _introductions(instances: DataFrame) -> DataFrame:
+    """Number ``n`` of different instances after each cue."""
+    return instances.filter("cue <> ''").distinct().groupBy("cue").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _open_cues(found: DataFrame, cues: dict[str, int], believed: DataFrame | None, confidence: float) -> list[str]:
+    """The cues that may still reach ``confidence``; ``cues`` has how many instances after each can be believed in.
+
+    Most word pairs that stand before some seeds do so by chance, and far more often before other words. A few texts
+    show enough of these to rule a cue out for good, as further texts can only add to them. So what is left has few
+    instances, and searching all texts for it finds rows in proportion to the seeds, however large the corpus.
+    """
+    for share in SHARES:
+        if not cues:
+            break
+        some = found.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+        others = some.select(F.inline(_introduced(F.col("text"), F.col("base"), sorted(cues)))).filter("not seed").select("cue", "match")
+        others = others if believed is None else others.join(believed, "match", "left_anti")
+        known = {r["cue"]: r["n"] for r in _introductions(others).collect()}
+        cues = {cue: n for cue, n in cues.items() if n >= confidence * (n + known.get(cue, 0)) - 1e-9}
+    return sorted(cues)
+
+
+def confident_cues(found: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.9, prune: bool = True) -> list[str]:
     """Score cues and instances against each other and return the cues to trust.
 
     ``found`` has ``text`` and ``base``. A cue's score is the mean belief in the different instances it
     introduces, whatever they look like, if at least ``support`` are believed in; an instance is believed as
     much as its best cue, seeds fully. Beliefs spread from seeds for ``rounds`` rounds. Only cues of enough
     believed instances can pass, so the texts are searched for what these introduce and no other word is kept.
+    ``prune`` spares searching for cues that can't pass; it changes no result.
     """
-    cues = _supported(found.filter(F.size("base") > 0).select(F.inline(_seeds(F.col("text"), F.col("base")))), support)
+    seeds = _introductions(found.filter(F.size("base") > 0).select(F.inline(_seeds(F.col("text"), F.col("base")))))
+    seeds = stored(seeds)
+    cues = {r["cue"]: r["n"] for r in seeds.filter(F.col("n") >= support).collect()}
     trusted, believed = [], None
     for left in reversed(range(rounds)):
-        if not cues:
-            break
-        graph = stored(found.select(F.inline(_introduced(F.col("text"), F.col("base"), sorted(cues))))
+        searched = _open_cues(found, cues, believed, confidence) if prune else sorted(cues)
+        if not searched:
+            return []
+        graph = stored(found.select(F.inline(_introduced(F.col("text"), F.col("base"), searched)))
                        .groupBy("cue", "match").agg(F.max(F.col("seed").cast("double")).alias("belief")))
         if believed is not None:
             graph = graph.join(believed, "match", "left").select("cue", "match", F.greatest("belief", F.coalesce("score", F.lit(0.0))).alias("belief"))
@@ -117,7 +153,10 @@ def confident_cues(found: DataFrame, rounds: int = 3, support: int = 5, confiden
         triples = found.select(_words(F.col("text")).alias("words")).select(F.inline(F.arrays_zip(
             words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b"), F.slice(words, 3, F.greatest(F.size(words), F.lit(1))).alias("c"))))
         again = triples.select(F.concat(_bare(F.col("a")), "b").alias("cue"), _bare(F.col("c")).alias("match")).join(believed, "match")
-        cues |= _supported(again.select("cue", "match"), support)
+        again = _introductions(again.select("cue", "match")).withColumnRenamed("n", "more")
+        # New instances may lift cues that were ruled out before, so all with enough support are looked at again.
+        both = seeds.join(again, "cue", "full").select("cue", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("more", F.lit(0)).alias("more"))
+        cues = {r["cue"]: r["n"] + r["more"] for r in both.filter((F.col("n") >= support) | (F.col("more") >= support)).collect()}
     return trusted
 
 

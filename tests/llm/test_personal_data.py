@@ -3,8 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
-from fieldaudit.llm.personal_data import personal_data
+from pyspark.sql import functions as F
+
+from fieldaudit.llm import personal_data as module
+from fieldaudit.llm.personal_data import base_spans, confident_cues, personal_data
 
 
 def luhn(digits):
@@ -55,3 +59,29 @@ def test_seeds_and_identifiers_need_no_digit(spark):
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_ruling_out_chance_cues_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(module, "SHARES", (4, 2))
+    rng = random.Random(8)
+    words, cues = ["to", "the", "at", "we", "it"], ["reach me at", "login name is", "my handle is", "ask for", "the to"]
+    name = lambda: f"{rng.choice('abcdefgh')}{rng.choice('klmn')}{rng.randrange(60)}"
+    rows = []
+    for _ in range(1500):
+        who = name()
+        rows.append((" ".join(rng.choices(words, k=5)) + f" {rng.choice(cues)} " + rng.choice([who, f"{who}@mail.example", f"{who}@mail.example", rng.choice(words)]),))
+    rows += [(f"reach me at {name()}@mail.example",) for _ in range(400)] + [(f"login name is u{i % 30}",) for i in range(60)] + [(f"reach me at u{i}",) for i in range(30)]
+    docs = spark.createDataFrame(rows, "text string")
+    found = docs.select("text", base_spans(F.col("text")).alias("base")).cache()
+    for confidence in (0.3, 0.5, 0.7, 0.9):
+        cues = confident_cues(found, confidence=confidence, prune=False)
+        assert cues == confident_cues(found, confidence=confidence)
+        assert cues or confidence > 0.5
+
+
+def test_long_text_with_many_identifiers(spark):
+    rows = [(1, "Reach me at ann7@mail.example or 10.0.0.1 any day.\n" * 8_000), *((i, f"Reach me at u{i}@mail.example") for i in range(2, 60))]
+    began = time.time()
+    got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1].n_email, got[1].n_ip) == (8_000, 8_000)
+    assert time.time() - began < 90
