@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -21,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HIDDEN = "script|style|noscript|template|svg|math|iframe|object|select|textarea|title|canvas|audio|video"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+# Attributes up to the end of the tag. A quotation counts only as a whole value; the pattern never goes back.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+|[^>=]++)*+"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b{ATTRIBUTES}(?<=/)>|<({HIDDEN})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+                   rf"|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role|itemprop|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,21 +36,26 @@ INPUTS = PATH + WORDS + 5
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks in page order: names of the tags around the text, the text in single spaces, and its characters in links."""
-    out, stack, parts, linked = [], [], [], 0
+    out, parts, linked = [], [], 0
+    # Open tags, each with the different names up to there and whether it lies in a link, and how many there are of each.
+    stack, opened = [("", (), False)], Counter()
 
     def flush() -> None:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((tuple(name for tag in stack if tag[0] not in INLINE for name in tag[1]), text, linked))
+            out.append((stack[-1][1], text, linked))
         parts, linked = [], 0
 
+    def close() -> None:
+        opened[stack.pop()[0]] -= 1
+
     for m in TOKEN.finditer(html):
         tag = m[3]
         if not tag:
             if not m[1] and (m[0][0] != "<" or m[0] == "<"):
                 parts.append(m[0])
-                linked += len(m[0]) if any(t == "a" for t, _ in stack) else 0
+                linked += len(m[0]) if stack[-1][2] else 0
             continue
         tag = tag.lower()
         if tag not in INLINE:
@@ -54,19 +63,27 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag == "br":
             parts.append(" ")
         if m[2]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[at:])):
-                del stack[at:]
+            if opened[tag] and tag not in INLINE:
+                while stack[-1][0] != tag:
+                    close()
+                close()
+            elif opened[tag]:
+                # An inline tag is closed only within its block.
+                at = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag or stack[i][0] not in INLINE)
+                for _ in range(len(stack) - at if stack[at][0] == tag else 0):
+                    close()
             continue
         if tag not in INLINE:
             ends = CLOSES_ITSELF.get(tag, set()) | {"p"}
-            while stack and (stack[-1][0] in ends or stack[-1][0] in INLINE and any(t in ends for t, _ in stack)):
-                stack.pop()
+            while stack[-1][0] in ends or stack[-1][0] in INLINE and any(opened[t] for t in ends):
+                close()
         if tag not in VOID:
-            names = [tag]
-            if m[4]:
-                names += [w for a in NAMES.findall(m[4]) for w in re.findall("[a-z]+", "".join(a).lower())]
-            stack.append((tag, names))
+            names, (_, path, link) = [], stack[-1]
+            if tag not in INLINE:
+                names = [tag] + [w for a in NAMES.findall(m[4]) for w in re.findall("[a-z]+", "".join(a).lower())]
+            path += tuple(n for n in dict.fromkeys(names) if n not in path)
+            stack.append((tag, path, link or tag == "a"))
+            opened[tag] += 1
     flush()
     return out
 

@@ -8,6 +8,8 @@ user names without a digit too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Cues are first tried on one in so many texts.
 SHARES = (1024, 32)
+FEW_CUES = 100
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[{SPACE}]*+[^{SPACE}]++"
 
@@ -93,7 +96,12 @@ def _introduced(text: Column, base: Column, cues: list[str]) -> Column:
 
     # Stretches of spans with what they cover, so that few spans are compared with a word.
     parts = F.transform(stretches(base), lambda p: F.struct(F.array_min(p["start"]).alias("start"), F.array_max(p["end"]).alias("end"), p.alias("spans")))
-    return bound(parts, lambda parts: F.transform(bound(_words(text), of_words), lambda t: judged(t, parts)))
+    found = bound(parts, lambda parts: F.transform(bound(_words(text), of_words), lambda t: judged(t, parts)))
+    if len(cues) > FEW_CUES:
+        return found
+    # Looking for few cues as plain text is faster than cutting every text into words.
+    none = F.expr("cast(array() as array<struct<start:int,end:int,cue:string,match:string,seed:boolean>>)")
+    return F.when(bound(ascii_lower(text), lambda low: reduce(Column.__or__, [F.contains(low, F.lit(cue)) for cue in cues])), found).otherwise(none)
 
 
 def _introductions(instances: DataFrame) -> DataFrame:

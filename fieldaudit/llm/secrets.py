@@ -1,9 +1,9 @@
 """Secrets in texts, also under layers of encoding.
 
 A worklist holds the text and everything decoded from it. Each layer is scanned, then searched for URL
-escapes, character escapes and Base64 runs (compressed or not), whose contents join the list unless the
-same text was seen at the same place before. Findings in a layer are reported at the place in the original
-text they came from.
+escapes, character escapes, Base64 runs and, among decoded bytes, compressed data. What they hold joins the
+list unless the same text was seen at the same place before. Findings in a layer are reported at the place in
+the original text they came from. Layers are decoded one at a time, and large ones in pieces.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +32,18 @@ ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,
 BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{19}|[A-Za-z0-9+/_-]++[\x20\t]*+[\r\n])[A-Za-z0-9+/_-]++
     (?:[\x20\t]*+(?:\r\n?|\n)[\x20\t]*+[A-Za-z0-9+/_-]++(?==*+[\x20\t]*+(?:[\r\n"'`<>)\]},;]|\Z)))*+""", re.VERBOSE)
 SHORTEST = 19  # characters of an encoded name of five letters, a sign and a value of eight
-COMPRESSED = re.compile(r"H4sI|eA|eF|eJ|eN")
+COMPRESSED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]")  # as bytes read one to a character
 REPORT = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 PIECE, OVERLAP = 8 << 20, 1 << 16
 
 
 class Layer(NamedTuple):
-    """A text, and for each of its characters where its source begins and ends in the original."""
+    """A text, where the source of each character begins and ends in the original, and whether characters are decoded bytes."""
 
     text: str
-    starts: Sequence[int]
-    ends: Sequence[int]
+    starts: np.ndarray
+    ends: np.ndarray
+    is_bytes: bool = False
 
 
 def _scan(text: str) -> Iterator[tuple[int, int, int]]:
@@ -66,11 +68,12 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
         new = decode(m)
         text += [layer.text[at:m.start()], new]
         step = (m.end() - m.start()) / max(1, len(new))
-        starts += [*layer.starts[at:m.start()], *(layer.starts[m.start() + int(i * step)] for i in range(len(new)))]
-        ends += [*layer.ends[at:m.start()], *(layer.ends[min(m.end(), m.start() + int((i + 1) * step + 0.999)) - 1] for i in range(len(new)))]
+        i = np.arange(len(new))
+        starts += [layer.starts[at:m.start()], layer.starts[m.start() + (i * step).astype(int)]]
+        ends += [layer.ends[at:m.start()], layer.ends[np.minimum(m.end(), m.start() + ((i + 1) * step + 0.999).astype(int)) - 1]]
         at = m.end()
     if at:
-        yield Layer("".join([*text, layer.text[at:]]), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
+        yield Layer("".join([*text, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
 def _character(m: re.Match) -> str:
@@ -94,54 +97,50 @@ def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
         yield new, min(at, len(data)) - len(reader.unused_data)
 
 
-def _pieces(data: bytes) -> Iterator[str]:
-    """A compressed text in overlapping pieces, so that its size doesn't matter."""
-    held = bytearray()
-    for new, _ in _inflated(data):
-        held += new
-        if len(held) > PIECE:
-            yield held.decode("latin-1")
-            del held[:-OVERLAP]
-    yield held.decode("latin-1")
+def _from_compressed(layer: Layer, at: int) -> Iterator[Layer]:
+    """What the compressed data at ``at`` holds, in overlapping pieces; all of it comes from the whole of the data."""
+    size, read = 1 << 12, 0
+    while True:  # take in more bytes only while the data goes on
+        data = layer.text[at:at + size].encode("latin-1")
+        read = max((n for _, n in _inflated(data)), default=0)
+        if read < len(data) or at + size >= len(layer.text):
+            break
+        size *= 4
+    if read:
+        place = layer.starts[at], layer.ends[at + read - 1]
+        held = bytearray()
+        for new, _ in _inflated(data):
+            held += new
+            if len(held) > PIECE:
+                yield _all_from(place, held)
+                del held[:-OVERLAP]
+        yield _all_from(place, held)
 
 
-def _decoded(run: str) -> bytes:
-    run = run[:len(run) - (len(run) % 4 == 1)].translate({45: 43, 95: 47})
-    return base64.b64decode(run + "=" * (-len(run) % 4))
+def _all_from(place: tuple[int, int], data: bytearray) -> Layer:
+    return Layer(data.decode("latin-1"), np.broadcast_to(place[0], len(data)), np.broadcast_to(place[1], len(data)), True)
 
 
-def _from_base64(layer: Layer, places: Sequence[int], firsts: Sequence[int]) -> Iterator[Layer]:
+def _from_base64(layer: Layer, places: np.ndarray, firsts: Sequence[int]) -> Iterator[Layer]:
     """Contents of the Base64 characters at ``places``, read from each of ``firsts``.
 
     Secrets and escapes are ASCII, so bytes become one character each, whatever the encoding of the rest.
     """
-    run = "".join([layer.text[i] for i in places])
+    run = layer.text[places[0]:places[-1] + 1]
+    run = run if len(run) == len(places) else "".join(run.split())
+    run = run.translate({45: 43, 95: 47})
     for first in firsts:
-        inner = _decoded(run[first:]).decode("latin-1")
-        begins = [places[first + i * 4 // 3] for i in range(len(inner))]
-        stops = [places[first + ((i + 1) * 4 + 2) // 3 - 1] for i in range(len(inner))]
-        yield Layer(inner, [layer.starts[i] for i in begins], [layer.ends[i] for i in stops])
-
-
-def _from_compressed(layer: Layer, places: Sequence[int], first: int) -> Iterator[Layer]:
-    """The compressed text that begins at ``places[first]``, if there is one; all of it comes from the whole run."""
-    size, read = 1 << 12, 0
-    while True:  # take in more of the run only while the data goes on
-        data = _decoded("".join([layer.text[i] for i in places[first:first + size]]))
-        read = max((n for _, n in _inflated(data)), default=0)
-        if read < len(data) or first + size >= len(places):
-            break
-        size *= 4
-    if read:
-        stop = places[first + (read * 4 + 2) // 3 - 1] + 1
-        while layer.text[stop:stop + 1] == "=":
-            stop += 1
-        for inner in _pieces(data):
-            yield Layer(inner, [layer.starts[places[first]]] * len(inner), [layer.ends[stop - 1]] * len(inner))
+        part = run[first:len(run) - ((len(run) - first) % 4 == 1)]
+        inner = base64.b64decode(part + "=" * (-len(part) % 4)).decode("latin-1")
+        i = np.arange(len(inner))
+        yield Layer(inner, layer.starts[places[first + i * 4 // 3]], layer.ends[places[first + ((i + 1) * 4 + 2) // 3 - 1]], True)
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
     text = layer.text
+    if layer.is_bytes:
+        for m in COMPRESSED.finditer(text):
+            yield from _from_compressed(layer, m.start())
     if "%" in text:
         yield from _replaced(layer, PERCENT, lambda m: bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"))
     if "\\" in text or "&#" in text:
@@ -149,33 +148,33 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
     for m in BASE64.finditer(text):
         if m.end() - m.start() < SHORTEST:
             continue
-        lines = [range(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"[^\s]+", m[0])]
-        places = [i for line in lines for i in line] if len(lines) > 1 else lines[0]
+        lines = [np.arange(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"[^\s]+", m[0])]
+        places = np.concatenate(lines)
         # Words may stand before the encoded text, so it can begin at any of four characters.
         yield from _from_base64(layer, places, range(min(4, len(places))))
-        first = 0
-        for line in lines:
-            if len(lines) > 1 and len(line) >= SHORTEST:
+        for line in lines if len(lines) > 1 else ():
+            if len(line) >= SHORTEST:
                 yield from _from_base64(layer, line, [0])
-            if COMPRESSED.match(text, line.start):
-                yield from _from_compressed(layer, places, first)
-            first += len(line)
 
 
 def secrets_in(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Start, kind and end of the open secrets, and of all secrets with those found in decoded layers."""
     base = sorted(_scan(text))
-    hidden, seen = {}, {(text, 0, len(text))}
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
+    places = np.arange(len(text) + 1)
+    hidden, seen = {}, {(hash(text), 0, len(text))}
+    work = [_unwrapped(Layer(text, places[:-1], places[1:]))]
     while work:
-        for layer in _unwrapped(work.pop()):
-            key = (layer.text, layer.starts[0], layer.ends[-1]) if layer.text else None
-            if key and key not in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text:
+            key = (hash(layer.text), int(layer.starts[0]), int(layer.ends[-1]))
+            if key not in seen:
                 seen.add(key)
-                work.append(layer)
+                work.append(_unwrapped(layer))
                 for a, kind, b in _scan(layer.text):  # a line alone may hold only the beginning of a secret
-                    place = layer.starts[a], kind
-                    hidden[place] = max(hidden.get(place, 0), layer.ends[b - 1])
+                    place = int(layer.starts[a]), kind
+                    hidden[place] = max(hidden.get(place, 0), int(layer.ends[b - 1]))
     return base, sorted({*base, *((a, kind, b) for (a, kind), b in hidden.items())})
 
 

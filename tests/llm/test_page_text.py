@@ -1,6 +1,7 @@
 """Main text of pages: accuracy on unseen layouts, and exact texts of pages made up for the test."""
 
 import random
+import time
 
 import numpy as np
 
@@ -12,6 +13,21 @@ def test_blocks_decode_and_join_inline_markup():
     assert [(path, text) for path, text, _ in blocks(page)] == [(("p",), "a b&c d e"), (("p", "x", "y"), "fg"), ((), "h < 3")]
 
 
+def test_broken_tags_cost_no_text():
+    texts = lambda page: [text for _, text, _ in blocks(page)]
+    assert texts("<p title=it's>Hello there</p><p>we don't go</p><p>End</p>") == ["Hello there", "we don't go", "End"]
+    assert texts('<p class="a>One</p><p>Two</p>') == ["One", "Two"]
+    assert texts('<p title="a > b" x = \'<i>\'>One</p><svg a="1"/><p>Two</p><svg><p>x</p></svg>Three') == ["One", "Two", "Three"]
+    assert texts("<b>One <div>two</b> three</div> four</b>") == ["One", "two three", "four"]
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for page in ("<a " * 350_000, "<div>x" * 150_000, '<p a="' * 170_000, "<b>x" * 100_000 + "<div>y</div>" * 40_000, "<p title=it's>x" * 60_000):
+        began = time.time()
+        blocks(page)
+        assert time.time() - began < 20, page[:20]
+
+
 def test_unseen_layouts():
     draw, model, wrong, total = random.Random(77), trained(), 0, 0
     for _ in range(200):

@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import random
 import re
+import tracemalloc
+import zlib
 from urllib.parse import quote
 
 from fieldaudit.llm.secrets import masked, secret_report, secrets_in, without_secrets
@@ -73,6 +75,25 @@ def test_base64_of_any_bytes_and_over_line_breaks():
             assert not secrets_in(masked(text, "*"))[1]
 
 
+def test_compressed_secrets_are_found_anywhere():
+    b64, key = lambda b: base64.b64encode(b).decode(), KEY.encode()
+    hidden = {"path": "https://h.io/d/" + b64(gzip.compress(key)), "prefix": "v1-" + b64(zlib.compress(key)), "inside": b64(b"made up bytes" + gzip.compress(key) + b"and more"),
+              "twice": b64(gzip.compress(zlib.compress(key))), "in turn": b64(gzip.compress(b64(gzip.compress(key)).encode()))}
+    for name, one in hidden.items():
+        text = f"Öäh see {one} there"
+        found = secrets_in(text)[1]
+        assert found and all(8 <= a < b <= 8 + len(one) for a, _, b in found), name
+        assert not secrets_in(masked(text))[1], name
+
+
+def test_large_compressed_text_stays_small_in_memory():
+    text = base64.b64encode(zlib.compress(b"a b " * 60_000_000 + KEY.encode(), 9)).decode()
+    tracemalloc.start()
+    assert secrets_in(text)[1]
+    assert tracemalloc.get_traced_memory()[1] < 900 << 20
+    tracemalloc.stop()
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, f"a {KEY} b", 25, "s"), (2, None, None, None), (3, "", 0, "s"), (3, "", 0, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string")
