@@ -35,19 +35,12 @@ HARD_COPY_CHANNEL = (
     "recipe cards, or newsletters for mailings)"
 )
 
-# Default field values of a drafted partnership.
-DRAFT_DEFAULTS = {
-    "action_plan_name": "Health: Chronic Disease Prevention and Management (State - 2020-2021)",
-    "assistance_received": "Recruitment (includes program outreach), "
-    "Space (e.g., facility or room where programs take place)",
-    "assistance_provided": "Human resources (*staff or staff time), "
-    "Program implementation (e.g. food and beverage standards)",
-    "assistance_received_funding": "No",
-    "relationship_depth": "Cooperator",
-    "assessment_tool": "None",
-    "accomplishments": "N/A",
-    "lessons_learned": "N/A",
-}
+# Fields of a drafted partnership that its owner fills in, and what they say until then.
+DRAFT_FIELDS = (
+    "relationship_depth", "assistance_received", "assistance_provided", "assistance_received_funding",
+    "assessment_tool", "accomplishments", "lessons_learned",
+)
+TO_COMPLETE = "To be completed"
 
 
 @dataclass(frozen=True)
@@ -59,6 +52,7 @@ class ReportConfig:
     scorecard_as_of: run date of the staff scorecard; its window runs from the first of the
         previous month to the day before the run date, both inclusive.
     quarter_bounds: five dates making four half-open cumulative reporting quarters.
+    draft_values: values for drafted partnerships that replace those of ``draft_defaults``.
     """
 
     fiscal_year: int = 2024
@@ -83,7 +77,7 @@ class ReportConfig:
     needs_assessment: str = "Needs assessment/environmental scan"
     min_session_minutes: int = 20
     message_sep: str = "\n"
-    draft_defaults: dict = field(default_factory=lambda: dict(DRAFT_DEFAULTS))
+    draft_values: dict[str, str] = field(default_factory=dict)
 
     @property
     def year_start(self) -> dt.date:
@@ -141,6 +135,12 @@ class ReportConfig:
     def survey_quarter_label(self) -> str:
         return SURVEY_QUARTER_LABELS[self.survey_quarter - 1]
 
+    @property
+    def draft_defaults(self) -> dict[str, str]:
+        """Values of a drafted partnership: the year's plan, and the fields its owner has to fill in."""
+        plan = {"action_plan_name": f"Nutrition education plan {self.fiscal_year - 1}-{self.fiscal_year}"}
+        return plan | dict.fromkeys(DRAFT_FIELDS, TO_COMPLETE) | self.draft_values
+
     @property
     def former_staff_domain(self) -> str:
         return "@" + self.agency_domain

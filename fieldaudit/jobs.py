@@ -25,6 +25,7 @@ from fieldaudit.operators.scope import exclude_test_records as _exclude_test_rec
 from fieldaudit.operators.similar import similar_texts
 from fieldaudit.operators.sites import expand_parent_sites as _expand_parent_sites
 from fieldaudit.operators.units import county_to_unit as _county_to_unit
+from fieldaudit.plans import anonymous_groups as anonymous
 from fieldaudit.plans import attendance, compare, corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
 from fieldaudit.plans import progress, scorecard, site_spans, sites_report, surveys
 from fieldaudit.plans.duplicate_sites import duplicate_sites as _duplicate_sites
@@ -128,6 +129,10 @@ def implausible_attendance(spark, root) -> DataFrame:
     return attendance.implausible_attendance(sessions, stored(attendance.attendance_summary(sessions)))
 
 
+def anonymous_groups(spark, root) -> DataFrame:
+    return anonymous.anonymous_groups(anonymous.grouped_activities(_t(spark, root)))
+
+
 def similar_accounts(spark, root) -> DataFrame:
     """Accounts whose names differ by at most two typing errors; case and spacing don't matter."""
     name = F.lower(F.trim(F.regexp_replace("full_name", r"(?U)\s+", " ")))

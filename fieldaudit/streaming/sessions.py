@@ -1,8 +1,8 @@
 """Land session exports as they arrive, each session once, with monthly attendance kept beside them.
 
 Every micro-batch writes its unseen sessions and their monthly sums to folders of its own. A batch that is
-repeated after a failure replaces just those, so nothing is lost or counted twice. Copies of a session lie in
-one month; a batch therefore looks for earlier copies only in the months it brings, however old they are.
+repeated after a failure replaces just those, so nothing is lost or counted twice. A session is known by its id
+alone: copies that arrive later don't count, whatever month or none they name.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ def monthly_attendance(spark: SparkSession, target: str) -> DataFrame:
 def _land(target: str):
     def land_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("month", F.trunc("start_date_with_time", "month")).dropDuplicates(["session_id"])
+        # Of copies in one batch the same one counts whenever the batch is run.
+        rows = batch.groupBy("session_id").agg(F.min(F.struct(*batch.columns)).alias("first")).select("first.*")
+        rows = rows.withColumn("month", F.trunc("start_date_with_time", "month"))
         if number > 0:
-            months = [r.month for r in rows.select("month").distinct().collect()]
-            earlier = landed_sessions(spark, target).filter((F.col("batch") < number) & F.col("month").isin(months))
-            rows = rows.join(earlier.select("session_id"), "session_id", "left_anti")
+            earlier = landed_sessions(spark, target).filter(F.col("batch") < number).select("session_id")
+            rows = rows.join(earlier, "session_id", "left_anti")
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{target}/sessions/batch={number}")
         landed = landed_sessions(spark, target).filter(F.col("batch") == number)
         sums = landed.groupBy("month").agg(F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("num_participants"), F.lit(0)).alias("attendance"))

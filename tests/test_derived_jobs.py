@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldaudit import jobs
-from fieldaudit.config import DRAFT_DEFAULTS
 from fieldaudit.plans import masking
 from fieldaudit.sources.tables import Tables
 
@@ -81,7 +80,7 @@ def test_drafts_are_the_gaps_with_names_agency_and_collaborators(spark, data_dir
         assert d.agency == agency[site]
         assert d.collaborators == collab[site]
         assert d.partnership_name == names.get(site)
-        for k, v in DRAFT_DEFAULTS.items():
+        for k, v in jobs.CFG.draft_defaults.items():
             assert d[k] == v
 
 

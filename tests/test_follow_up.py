@@ -72,16 +72,17 @@ def test_duplicate_sites_equal_brute_force(spark):
 
 
 def test_sessions_land_once_however_they_arrive(spark, tmp_path):
-    row = lambda i, month, n: {"session_id": i, "program_id": 1, "start_date_with_time": dt.datetime(2024, month, 5, 9), "num_participants": n}
-    arrivals = [[row(1, 3, 5), row(2, 3, None), row(1, 3, 5)], [row(3, 4, 7), row(1, 3, 5)], [row(4, 3, 2), row(3, 4, 7)], [row(4, 3, 2)]]
+    row = lambda i, month, n: {"session_id": i, "program_id": 1, "start_date_with_time": month and dt.datetime(2024, month, 5, 9), "num_participants": n}
+    arrivals = [[row(1, 3, 5), row(2, 3, None), row(1, 3, 5), row(5, None, 3)], [row(3, 4, 7), row(1, 3, 5)],
+                [row(4, 3, 2), row(3, 4, 7), row(5, None, 3)], [row(4, 3, 2), row(1, 4, 5), row(5, 4, 3)]]
     incoming, target = f"{tmp_path}/incoming", f"{tmp_path}/landed"
     for part in (arrivals[:2], arrivals[2:]):  # the second run resumes where the first stopped
         for rows in part:
             frame(spark, "sessions", rows).coalesce(1).write.mode("append").parquet(incoming)
         start_session_landing(spark, incoming, target, max_files_per_trigger=1).awaitTermination()
     got = {str(r.month): (r.sessions, r.attendance) for r in monthly_attendance(spark, target).collect()}
-    assert got == {"2024-03-01": (3, 7), "2024-04-01": (1, 7)}
-    assert sorted(r.session_id for r in landed_sessions(spark, target).collect()) == [1, 2, 3, 4]
+    assert got == {"2024-03-01": (3, 7), "2024-04-01": (1, 7), "None": (1, 3)}
+    assert sorted(r.session_id for r in landed_sessions(spark, target).collect()) == [1, 2, 3, 4, 5]
 
 
 def test_exact_metrics_remove_the_known_miscounts(spark):

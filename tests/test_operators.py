@@ -12,6 +12,7 @@ from fieldaudit.operators.related import related_counts
 from fieldaudit.operators.scope import exclude_test_records
 from fieldaudit.operators.sites import expand_parent_sites
 from fieldaudit.operators.units import county_to_unit
+from fieldaudit.plans import compare
 from fieldaudit.functions.periods import day_between, quarter_of
 from tests.frames import frame
 
@@ -147,3 +148,11 @@ def test_lookup_broadcasts_only_within_its_row_bound(spark):
         assert _join_strategy(spark, left, lookup(derived, right, max_rows=5)) == "BroadcastHashJoin"
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_codebook_drift_names_new_types_and_values(spark):
+    old = spark.createDataFrame([(1, "red"), (2, "red"), (3, None)], "n int, colour string")
+    new = spark.createDataFrame([(1, "red", 1.5), (2, "blue", None)], "n bigint, colour string, size double")
+    drift = compare.codebook_drift(compare.codebook(old, "M", "May"), compare.codebook(new, "M", "June"))
+    assert {(r.side, r.field, r.attribute, r.value) for r in drift.collect()} == {
+        ("left_only", "n", "type", "int"), ("right_only", "n", "type", "bigint"), ("right_only", "size", "type", "double"), ("right_only", "colour", "value", "blue")}

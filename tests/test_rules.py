@@ -3,9 +3,10 @@
 import datetime as dt
 
 from fieldaudit.config import ReportConfig
-from fieldaudit.plans import evaluation, mismatch, partnership_gaps
-from fieldaudit.plans.rules import coalitions, indirect, program_activities
-from tests.frames import TS, tables
+from fieldaudit.operators.names import supervisor_lookup
+from fieldaudit.plans import evaluation, mismatch, outbox, partnership_gaps
+from fieldaudit.plans.rules import coalitions, indirect, program_activities, pse
+from tests.frames import TS, frame, tables
 
 CFG = ReportConfig()
 
@@ -113,3 +114,41 @@ def test_mismatch_skips_program_activity_test_unless_asked(spark):
     t = tables(spark, partnerships=p, program_activities=pa)
     assert mismatch.intervention_mismatch(t, CFG).count() == 0
     assert mismatch.intervention_mismatch(t, CFG, test_direct_education=True).count() == 1
+
+
+def test_pse_rules_on_five_activities(spark):
+    base = {"created": TS, "modified": TS, "name": "Garden", "program_area": "SNAP-Ed", "intervention": "SNAP-Ed Community Network", "start_fiscal_year": 2024,
+            "snap_goal_diet": 1, "total_reach": 5, "assessments": [], "changes": [], "pse_unit": "Unit 7"}
+    check = lambda i, **more: {"assessment_id": i, "site_id": 1, "assessment_type": "Needs assessment/environmental scan", "assessment_tool": None, "baseline_score": None,
+                               "baseline_date": None, "follow_up_date": None, "follow_up_score": None} | more
+    rows = [base | {"pse_id": 1, "site_id": 1, "start_fiscal_year": None, "planning_sites_agreed": 1},
+            base | {"pse_id": 2, "site_id": 1, "pse_unit": "CPHP (District)", "program_area": "Family Consumer Science"},
+            base | {"pse_id": 3, "site_id": 3, "snap_goal_diet": 0, "total_reach": None, "changes": [{"change_id": 1, "site_id": 3}], "intervention": None},
+            base | {"pse_id": 4, "site_id": 1, "name": "Latest plan"},
+            base | {"pse_id": 5, "site_id": 5, "assessments": [
+                check(51, assessment_tool="SLAQ tool", baseline_date=dt.date(2024, 1, 1), follow_up_score=2.0),
+                check(52, baseline_score=None, follow_up_date=dt.date(2024, 5, 1)), check(53, assessment_type="Readiness")]}]
+    t = tables(spark, pse_activities=rows)
+    assert flags(pse.findings(t, CFG)) == [
+        (1, None, "pse_duplicate_site"), (1, None, "pse_stale_planning"), (2, None, "pse_wrong_area"),
+        (3, None, "pse_change_no_reach"), (3, None, "pse_no_goals"), (3, None, "pse_wrong_intervention"),
+        (5, 51, "assessment_no_followup_date"), (5, 52, "assessment_no_baseline_date"), (5, 52, "assessment_no_baseline_score"), (5, 52, "assessment_no_followup_score")]
+
+
+def test_findings_are_routed_to_owners_and_supervisors(spark):
+    person = lambda roster, name, email, unit=None: {"roster": roster, "name": name, "email": email, "unit": unit}
+    roster = frame(spark, "staff_roster", [
+        person("snap_ed", "Doe, Ann", "ann@x.org"), person("snap_ed", "Doe, Bob", "bob@x.org"), person("state_office", "Roe, Cy", "cy@x.org"), person("partner", "Poe, Di", "di@cphp.example.org"),
+        person("supervisor", "Lee, Eve, Interim", " Eve@x.org", "Unit 12"), person("supervisor", "Lee, Eve, Interim", " Eve@x.org", "Unit 12"), person("supervisor", "May, Flo", "flo@x.org", "Alder (County)")])
+    owned = [("ann@x.org", "7"), ("ann@x.org", "12"), ("bob@x.org", "30"), ("cy@x.org", "12"), ("di@cphp.example.org", "12"), ("gone@x.org", "12"), (None, None)]
+    findings = spark.createDataFrame([("Coalitions", i, None, "rule", email, unit) for i, (email, unit) in enumerate(owned)],
+                                     "module string, record_id bigint, child_id bigint, flag string, owner_email string, unit string")
+    assert {tuple(r) for r in supervisor_lookup(roster).collect()} == {("12", "Eve Lee", "eve@x.org"), ("Alder", "Flo May", "flo@x.org")}
+    # Units are compared as text, so 12 comes before 7.
+    units = {r.owner_email: r.unit for r in outbox.recipient_primary_unit(findings).collect()}
+    assert units == {"ann@x.org": "12", "bob@x.org": "30", "cy@x.org": "12", "di@cphp.example.org": "12", "gone@x.org": "12", None: ""}
+    copies = {r.owner_email: r.cc for r in outbox.escalation_routing(findings, roster, CFG).collect()}
+    assert copies == {"ann@x.org": "eve@x.org", "bob@x.org": "central-team", "cy@x.org": None, "di@cphp.example.org": None, "gone@x.org": "eve@x.org", None: "central-team"}
+    sent = {r.recipient: (r.kind, r.cc, r.finding_count) for r in outbox.owner_outbox(findings, roster, CFG).collect()}
+    assert sent == {"ann@x.org": ("owner", "eve@x.org", 2), "bob@x.org": ("owner", None, 1), "cy@x.org": ("owner", None, 1),
+                    "di@cphp.example.org": ("owner", None, 1), "fallback": ("former_staff", None, 2)}
