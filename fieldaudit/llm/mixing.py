@@ -103,7 +103,8 @@ def _turns(sources: DataFrame, groups: DataFrame, bucket_docs: int) -> DataFrame
             .select("mix_source", "mix_group", "mix_members", (F.col("mix_member") + F.col("mix_offset")).alias("mix_member")))
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = 16, seed: int = 1, bucket_docs: int = 1000) -> DataFrame:
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = 16, seed: int = 1, bucket_docs: int = 1000,
+          schedule_blocks: int = 1 << 20) -> DataFrame:
     """Every row of ``docs`` once, with its place in the mix.
 
     Adds ``mix_source``, ``mix_block`` (number within the source), ``mix_slot`` (place of the block in the mix)
@@ -113,13 +114,18 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docs:
     source are one source, ``(other)``. A source that runs out leaves the mix, and the others keep their
     proportions. Rows are shuffled by ``doc_id`` and ``seed``, so repeated runs agree.
 
+    Blocks have ``block_docs`` rows, or more where there would be over ``schedule_blocks`` of them: the mix is then
+    scheduled in steps of a millionth of its length, and the schedule doesn't grow with the table.
+
     Numbers within a source come from counts of hash buckets that grow in number with the table, so no task
     sorts a whole source.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_source", "mix_block", "mix_slot", "mix_position")
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    bucket = F.pmod(order, F.lit(docs.count() // bucket_docs + 1))
+    total = docs.count()
+    block_docs = max(block_docs, -(-total // schedule_blocks))
+    bucket = F.pmod(order, F.lit(total // bucket_docs + 1))
     source = F.coalesce(F.col("source").cast("string"), F.lit(OTHER))
     counts = stored(docs.select(source.alias("mix_source"), bucket.alias("mix_bucket")).groupBy("mix_source", "mix_bucket").count())
     sources = counts.groupBy("mix_source").agg(F.sum("count").alias("mix_size"))

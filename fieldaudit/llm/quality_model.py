@@ -98,6 +98,16 @@ def score_expression(intercept: float, rules: list[Rule], weights: np.ndarray, f
     return 1 / (1 + F.exp(-total))
 
 
+def _first_by_hash(rows: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """The ``n`` rows with the smallest hash of their ``doc_id``.
+
+    A row far above the place where the n-th is expected is dropped before sorting, as each task sends up to ``n`` rows.
+    """
+    share = min(1.0, 2 * n / max(rows.count(), 1))
+    few = rows.filter(F.xxhash64("doc_id") <= int(-(1 << 63) + share * ((1 << 64) - 2048)))
+    return few.orderBy(F.xxhash64("doc_id"), *order).limit(n)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, threshold: float = 0.3) -> DataFrame:
     """Score every whole text as the ``quality`` column of ``labels`` marks it.
 
@@ -111,8 +121,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000
     columns = statistics(F.col("text"), F.col("words"))
     found = stored(words.select("doc_id", *[c.cast("double").alias(name) for name, c in columns.items()]))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    known = (found.filter(~held_out).join(labels.filter("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", *columns, "label").limit(sample_rows).select(*columns, "label").collect())
+    known = found.filter(~held_out).join(labels.filter("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
+    known = _first_by_hash(stored(known), sample_rows, ["doc_id", *columns, "label"]).select(*columns, "label").collect()
     rows = np.array(known, float).reshape(-1, len(columns) + 1)
     x, y = rows[:, :-1], rows[:, -1]
     if len(y) and y.min() < y.max():

@@ -67,3 +67,10 @@ def test_long_mix_keeps_to_unrounded_weights():
         for k, slot in enumerate(own):
             if slot < until - 1:
                 assert abs(k - slot * weights[name] / total) < 1 + 1e-6 and abs(k + 1 - (slot + 1) * weights[name] / total) < 1 + 1e-6
+
+
+def test_a_short_schedule_takes_larger_blocks(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "case when id < 2000 then 'big' else 'small' end source")
+    got = mixed(docs, schedule_blocks=30, bucket_docs=50).orderBy("mix_position").collect()
+    assert len({r.mix_position for r in got}) == 3000 and len({r.mix_slot for r in got}) == 30
+    assert max(Counter(r.mix_slot for r in got).values()) == 100

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from fieldaudit.llm.quality_model import grow_rules, holds, lasso_logistic, quality_scores, score_expression
+from fieldaudit.llm.quality_model import _first_by_hash, grow_rules, holds, lasso_logistic, quality_scores, score_expression
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -32,3 +32,10 @@ def test_odd_rows(spark):
     rows = quality_scores(docs, labels).collect()
     assert len(rows) == 4 and all(0 < r.score < 1 and r.predicted in (0, 1) for r in rows)
     assert quality_scores(docs.limit(0), labels.filter(F.lit(False))).count() == 0
+
+
+def test_sample_is_the_smallest_hashes(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    for n in (0, 300, 60_000):
+        expected = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(n).collect()]
+        assert [r.doc_id for r in _first_by_hash(rows, n, ["doc_id"]).collect()] == expected
