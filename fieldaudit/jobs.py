@@ -29,6 +29,7 @@ from fieldaudit.plans import anonymous_groups as anonymous
 from fieldaudit.plans import attendance, compare, corrections, evaluation, masking, mismatch, outbox, partnership_gaps as gaps_plan
 from fieldaudit.plans import progress, scorecard, site_spans, sites_report, surveys
 from fieldaudit.plans.duplicate_sites import duplicate_sites as _duplicate_sites
+from fieldaudit.plans.misplaced_sites import misplaced_sites as _misplaced_sites
 from fieldaudit.plans.rules import coalitions, indirect, partnerships, program_activities, pse
 from fieldaudit.session import shared_folder
 from fieldaudit.sources import history
@@ -133,6 +134,10 @@ def anonymous_groups(spark, root) -> DataFrame:
     return anonymous.anonymous_groups(anonymous.grouped_activities(_t(spark, root)))
 
 
+def misplaced_sites(spark, root) -> DataFrame:
+    return _misplaced_sites(_t(spark, root))
+
+
 def similar_accounts(spark, root) -> DataFrame:
     """Accounts whose names differ by at most two typing errors; case and spacing don't matter."""
     name = F.lower(F.trim(F.regexp_replace("full_name", r"(?U)\s+", " ")))
