@@ -6,6 +6,7 @@ unset. ``local_session`` builds a small local session for development and tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,9 +53,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder, for tables that jobs write in between; a temporary one is set only where none is configured."""
+    """The checkpoint folder, for tables that jobs write in between.
+
+    A local session without one gets a temporary folder. On a cluster it must be set, as executors don't share temporary folders.
+    """
     folder = checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="fieldaudit-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,9 +6,11 @@ also where it has fewer partitions or no rows, and never touches another period.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldaudit.session import shared_folder
 
@@ -27,8 +29,25 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+_made: list[tuple[SparkSession, str]] = []
+
+
+@atexit.register
+def _remove_stored() -> None:
+    """Remove the tables that ``stored`` wrote in this process, if its session still runs."""
+    for spark, path in _made:
+        with contextlib.suppress(Exception):
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back, for steps that read it several times."""
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    """``df`` written once to the shared checkpoint folder and read back, for steps that read it several times.
+
+    This cuts its lineage, and a lost executor takes no data with it. The table is removed when the process ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    _made.append((spark, path))
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
