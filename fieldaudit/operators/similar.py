@@ -47,7 +47,8 @@ def _keys(text: Column, edits: int, asking: bool) -> Column:
 def _nearest(asking: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """For each asking text the other one within ``edits``: fewest edits first, then the smallest id."""
     index = lambda df, side, asks: df.select(F.col("text").alias(f"{side}_text"), F.col("id").alias(f"{side}_id"), F.explode(_keys(F.col("text"), edits, asks)).alias("key")).withColumn("key", F.xxhash64("key"))
-    pairs = index(asking, "a", True).join(index(texts, "b", False), "key").filter("a_text <> b_text")
+    # An index has up to several hundred rows a text, which size estimates don't show: it must not be broadcast.
+    pairs = index(asking, "a", True).join(index(texts, "b", False).hint("merge"), "key").filter("a_text <> b_text")
     apart = F.levenshtein("a_text", "b_text", edits)
     return pairs.withColumn("edits", apart).filter("edits >= 0").groupBy(F.col("a_text").alias("text")).agg(F.min(F.struct("edits", F.col("b_id").alias("id"))).alias("nearest"))
 

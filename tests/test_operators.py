@@ -156,3 +156,12 @@ def test_codebook_drift_names_new_types_and_values(spark):
     drift = compare.codebook_drift(compare.codebook(old, "M", "May"), compare.codebook(new, "M", "June"))
     assert {(r.side, r.field, r.attribute, r.value) for r in drift.collect()} == {
         ("left_only", "n", "type", "int"), ("right_only", "n", "type", "bigint"), ("right_only", "size", "type", "double"), ("right_only", "colour", "value", "blue")}
+
+
+def test_similar_names_are_joined_without_sending_the_index_to_every_task(spark):
+    from fieldaudit.operators.similar import similar_texts
+    names = spark.createDataFrame([(1, "vera torfen"), (2, "vera torfem"), (3, "luis holzel"), (4, "lui holze")], "id long, name string")
+    found = similar_texts(names, "id", "name")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 1, 1), (3, 4, 2), (4, 3, 2)]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
