@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.config import ReportConfig
 from fieldaudit.functions.text import clean_email
-from fieldaudit.operators.joins import lookup
+from fieldaudit.operators.joins import key_marker, lookup
 from fieldaudit.operators.lists import ordered_distinct_list
 from fieldaudit.operators.names import explode_coverage
 from fieldaudit.operators.scope import area_is, exclude_test_records
@@ -20,15 +20,21 @@ def activity_sites(t, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """(site_id, site_name, kind, source_id, unit_label) of the earliest SNAP-Ed program activity and
     indirect activity per site, moved from parent sites to their active child sites.
 
-    Each recorded site is reduced to its earliest records before parents are expanded, so the rows grow
-    with sites and their children, not with activities."""
+    Each recorded site is reduced to its earliest records before parents are expanded, and all sites of a parent's
+    name to one, as their activities count at the same children. So the rows grow with sites, also where many sites
+    and many children share a name."""
     pa = exclude_test_records(t.program_activities.filter(area_is("program_areas", cfg.snap_area)), "name", cfg, site_col=None)
     pa = pa.select("site_id", "site_name", F.lit("pa").alias("kind"), F.col("program_id").alias("source_id"),
                    F.col("unit").alias("unit_label"))
     ia = exclude_test_records(t.indirect_activities.filter(area_is("program_area", cfg.snap_area)), "title", cfg, site_col=None)
     ch = t.channels.join(ia.select("activity_id", F.col("unit").alias("unit_label")), "activity_id").select(
         "site_id", "site_name", F.lit("ia").alias("kind"), F.col("activity_id").alias("source_id"), "unit_label")
-    first = pa.unionByName(ch).groupBy("site_id", "site_name", "kind").agg(F.min(F.struct("source_id", "unit_label")).alias("first"))
+    parents = key_marker(t.sites.filter("is_active = 1 and parent_site_name is not null"), "parent_site_name", "__parent")
+    earliest = F.min(F.struct("source_id", "unit_label")).alias("first")
+    first = pa.unionByName(ch).groupBy("site_id", "site_name", "kind").agg(earliest).select("site_id", "site_name", "kind", "first.*")
+    # A parent's own id gives way to its children's.
+    own = F.when(F.col("__parent").isNull(), F.col("site_id")).alias("site_id")
+    first = first.join(parents, F.col("site_name") == F.col("parent_site_name"), "left").groupBy(own, "site_name", "kind").agg(earliest)
     rows = expand_parent_sites(first.select("site_id", "site_name", "kind", "first.*"), t.sites, site_zip=None)
     return rows.filter(F.col("site_id").isNotNull() & ~F.coalesce(F.col("site_name").isin(*cfg.placeholder_sites), F.lit(False)))
 

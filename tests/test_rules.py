@@ -107,6 +107,17 @@ def test_one_draft_per_site_prefers_program_activity(spark):
     assert rows == [(7, "pa5", 1, "new")]
 
 
+def test_sites_of_one_parent_name_count_once_at_each_child(spark):
+    site = {"created": TS, "is_active": 1}
+    sites = [site | {"site_id": i, "site_name": "District"} for i in (1, 2, 3)]
+    sites += [site | {"site_id": i, "site_name": f"School {i}", "parent_site_name": "District"} for i in (11, 12)]
+    pa = [{"program_id": 10 - i, "name": "Cooking", "program_areas": "SNAP-Ed", "unit": f"Unit {i}", "site_id": i, "site_name": "District",
+           "created": TS, "modified": TS} for i in (1, 2, 3)]
+    t = tables(spark, sites=sites, program_activities=pa)
+    found = [(r.site_id, r.site_name, r.source_id, r.unit_label) for r in partnership_gaps.activity_sites(t, CFG).collect()]
+    assert sorted(found) == [(11, "School 11", 7, "Unit 3"), (12, "School 12", 7, "Unit 3")]
+
+
 def test_mismatch_skips_program_activity_test_unless_asked(spark):
     p = [{"partnership_id": 1, "fiscal_year": 2024, "program_area": "SNAP-Ed", "is_direct_ed_intervention": 0,
           "is_pse_intervention": 1, "site_id": 7, "created": TS, "modified": TS}]
