@@ -4,7 +4,7 @@ import datetime as dt
 
 from fieldaudit.config import ReportConfig
 from fieldaudit.operators.names import supervisor_lookup
-from fieldaudit.plans import evaluation, mismatch, outbox, partnership_gaps
+from fieldaudit.plans import corrections, evaluation, mismatch, outbox, partnership_gaps
 from fieldaudit.plans.rules import coalitions, indirect, program_activities, pse
 from tests.frames import TS, frame, tables
 
@@ -163,3 +163,20 @@ def test_findings_are_routed_to_owners_and_supervisors(spark):
     sent = {r.recipient: (r.kind, r.cc, r.finding_count) for r in outbox.owner_outbox(findings, roster, CFG).collect()}
     assert sent == {"ann@x.org": ("owner", "eve@x.org", 2), "bob@x.org": ("owner", None, 1), "cy@x.org": ("owner", None, 1),
                     "di@cphp.example.org": ("owner", None, 1), "fallback": ("former_staff", None, 2)}
+
+
+def test_monthly_findings_are_spread_before_they_are_sorted(spark):
+    t = tables(spark)
+    plan = corrections.monthly_findings(t, CFG)._jdf.queryExecution().sparkPlan().toString()
+    lines = [line.strip(" :+-") for line in plan.splitlines()]
+    first = next(i for i, line in enumerate(lines) if "partial_first(owner_email" in line)
+    assert "hashpartitioning(record_id" in lines[first + 1]
+
+
+def test_sessions_of_one_program_and_time_are_counted_without_copies(spark):
+    at = dt.datetime(2024, 5, 2, 9)
+    rows = [(1, 7, at), (1, 7, at), (2, 7, at), (3, 7, at + dt.timedelta(hours=1)), (4, 8, at)]
+    t = tables(spark, sessions=[{"session_id": s, "program_id": p, "start_date_with_time": w} for s, p, w in rows])
+    found = program_activities.sessions_with_same_time(t)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.session_id, r["__same_time"]) for r in found.collect()) == [(1, 2), (2, 2), (3, 1), (4, 1)]
