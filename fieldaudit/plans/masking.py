@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions.hashing import key_hash, pick, unit_interval
 from fieldaudit.functions.text import clean_email, reorder_last_first
+from fieldaudit.operators.joins import mapping
 from fieldaudit.sources.tables import Tables
 
 # What stands in place of a name or email that belongs to no known user.
@@ -284,8 +285,8 @@ def deidentify_dataset(t, salt: str, more: dict[str, str] | None = None) -> dict
     """Every table masked with one policy and the shared user and site mappings.
 
     ``more`` names further tables, each with the table whose layout and policy it shares."""
-    users_map = _shared(pseudonymize_users(t.users, salt))
-    fake_sites = _shared(pseudonymize_sites(t.sites, salt))
+    users_map = mapping(_shared(pseudonymize_users(t.users, salt)))
+    fake_sites = mapping(_shared(pseudonymize_sites(t.sites, salt)))
     policies = POLICIES | {name: POLICIES[like] for name, like in (more or {}).items()}
     out = {name: mask_table(t.table(name), pol, users_map, fake_sites, salt) for name, pol in policies.items()}
     out["sites"] = mask_sites(t.sites, fake_sites, users_map)
@@ -323,13 +324,14 @@ def _identities(t, names: list[str]) -> DataFrame:
 
 def masking_report(t, masked, names: list[str]) -> DataFrame:
     """Per table and identity column: values filled, those of known and unknown users, and real ones left in ``masked``."""
-    name = t.users.select(F.col("full_name").alias("__n")).distinct()
-    email = t.users.select(clean_email("email").alias("__e")).distinct()
+    users = mapping(t.users)
+    name = users.select(F.col("full_name").alias("__n")).distinct()
+    email = users.select(clean_email("email").alias("__e")).distinct()
     before = _identities(t, names).join(name, F.col("value") == F.col("__n"), "left").join(email, clean_email("value") == F.col("__e"), "left")
     known = F.col("__n").isNotNull() | F.col("__e").isNotNull()
     total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
     counts = before.groupBy("table_name", "column_name").agg(total(F.lit(True)).alias("filled"), total(known).alias("known"), total(~known).alias("unknown"))
-    real = t.users.select(F.explode(F.array(clean_email("full_name"), clean_email("email"))).alias("__real")).filter("__real <> ''").distinct()
+    real = users.select(F.explode(F.array(clean_email("full_name"), clean_email("email"))).alias("__real")).filter("__real <> ''").distinct()
     left = _identities(masked, names).join(real, clean_email("value") == F.col("__real"), "left_semi")
     leaks = left.groupBy("table_name", "column_name").agg(F.sum("n").alias("leaks"))
     return counts.join(leaks, ["table_name", "column_name"], "left").withColumn("leaks", F.coalesce("leaks", F.lit(0)).cast("bigint"))

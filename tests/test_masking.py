@@ -1,6 +1,9 @@
 """De-identification of small tables; all people and places are made up for the test."""
 
-from fieldaudit.plans.masking import masked_export, write_masked
+from pyspark.sql import functions as F
+
+from fieldaudit.plans.masking import deidentify_dataset, masked_export, write_masked
+from fieldaudit.sources.schemas import SCHEMAS
 from tests.frames import TS, frame, tables
 
 
@@ -48,3 +51,12 @@ def test_masked_export_counts_known_and_unknown_identities(spark, tmp_path):
     rows = read("partnerships")
     assert {(p.site_name, p.site_address) for p in rows} == {(site.site_name, site.address)}
     assert [p.collaborators for p in rows if p.reported_by == ""] == [None]
+
+
+def test_large_mappings_are_not_sent_through_the_driver(spark):
+    many = {name: spark.range(20_001).select(*(F.col("id").cast(f.dataType).alias(f.name) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields))
+            for name, key in (("users", "user_id"), ("sites", "site_id"))}
+    masked = deidentify_dataset(tables(spark).replaced(**many), "salt")
+    for name in ("channels", "survey_responses"):
+        plan = masked[name]._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
