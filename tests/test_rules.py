@@ -1,8 +1,10 @@
 """Hand-computed cases for the rule packs and reports on tiny tables built here."""
 
 import datetime as dt
+import re
 
 from fieldaudit.config import ReportConfig
+from fieldaudit.operators import joins
 from fieldaudit.operators.names import supervisor_lookup
 from fieldaudit.plans import corrections, evaluation, mismatch, outbox, partnership_gaps
 from fieldaudit.plans.rules import coalitions, indirect, program_activities, pse
@@ -180,3 +182,23 @@ def test_sessions_of_one_program_and_time_are_counted_without_copies(spark):
     found = program_activities.sessions_with_same_time(t)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r.session_id, r["__same_time"]) for r in found.collect()) == [(1, 2), (2, 2), (3, 1), (4, 1)]
+
+
+def test_partitions_grow_with_sessions_and_findings(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    at = dt.datetime(2024, 5, 2, 9)
+    t = tables(spark, program_activities=[{"program_id": i, "program_areas": "SNAP-Ed"} for i in range(60)],
+               sessions=[{"session_id": i, "program_id": i // 2, "start_date_with_time": at, "length": 5} for i in range(120)])
+    sessions = program_activities.sessions_with_same_time(t)
+    assert sessions.rdd.getNumPartitions() == 40
+    assert "HashAggregate" not in sessions._jdf.queryExecution().executedPlan().toString()
+    assert {r["__same_time"] for r in sessions.collect()} == {2}
+    plan = corrections.monthly_findings(t, CFG)._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"hashpartitioning\(record_id#\w+, child_id#\w+, 20\)", plan)
+
+
+def test_repeated_activities_give_each_session_finding_once(spark):
+    t = tables(spark, program_activities=[{"program_id": 7, "program_areas": "SNAP-Ed", "reported_by_email": "ann@x.org"}] * 2,
+               sessions=[{"session_id": 1, "program_id": 7, "length": 5}] * 2)
+    found = corrections.monthly_findings(t, CFG).filter("child_id is not null").collect()
+    assert [(r.record_id, r.child_id, r.flag, r.owner_email) for r in found] == [(7, 1, "session_too_short", "ann@x.org")]
