@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.config import ReportConfig
-from fieldaudit.operators.joins import join_null_safe
+from fieldaudit.operators.joins import join_null_safe, together
 from fieldaudit.plans.corrections import FINDING_COLUMNS, monthly_findings
 from fieldaudit.sources.sinks import stored, write_period
 from fieldaudit.sources.tables import Tables
@@ -81,7 +81,8 @@ def findings_changes(before: Tables, after: Tables, findings: DataFrame, cfg: Re
     new = monthly_findings(part, cfg)
     rows = old.select(*FINDING_COLUMNS, F.lit(True).alias("was"), F.col("again").isNull().alias("is")).unionAll(
         new.select(*FINDING_COLUMNS, F.lit(False), F.lit(True)))
-    both = rows.groupBy("module", "record_id", "child_id", "flag").agg(F.max("was").alias("was"), F.max(F.struct("is", "owner_email", "unit")).alias("last"))
+    # Brought together first, so that findings are sorted once and no task's share grows with the table.
+    both = together(rows, "record_id", "child_id", like=findings).groupBy("module", "record_id", "child_id", "flag").agg(F.max("was").alias("was"), F.max(F.struct("is", "owner_email", "unit")).alias("last"))
     change = F.when(~F.col("last.is"), "removed").when(F.col("was"), "kept").otherwise("added")
     return both.select("module", "record_id", "child_id", "flag", change.alias("change"), "last.owner_email", "last.unit")
 

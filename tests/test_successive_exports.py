@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+import re
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldaudit.jobs import CFG
+from fieldaudit.operators import joins
 from fieldaudit.plans.corrections import monthly_findings, write_monthly, summary
 from fieldaudit.plans.upkeep import findings_changes, update_monthly
 from fieldaudit.sources import history
@@ -115,6 +117,17 @@ def test_upkeep_after_random_edits_equals_a_full_run(spark, tmp_path):
     assert as_set(findings_changes(after, again, landed, CFG).filter("change <> 'removed'")) == as_set(monthly_findings(again, CFG))
 
 
+def test_upkeep_gets_partitions_by_the_number_of_findings(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    t = tables(spark)
+    found = spark.range(30).selectExpr("'Coalitions' module", "id record_id", "id child_id", "'rule' flag", "'a@x.org' owner_email", "'7' unit")
+    changes = findings_changes(t, t, found, CFG)
+    lines = changes._jdf.queryExecution().sparkPlan().toString().splitlines()
+    first = next(i for i, line in enumerate(lines) if "partial_max(struct(is" in line)
+    assert re.search(r"hashpartitioning\(record_id#\w+, child_id#\w+, 10\)", lines[first + 1])
+    assert {r.change for r in changes.collect()} == {"kept"}
+
+
 def test_history_rebuilds_every_export(spark, tmp_path):
     rng, path = random.Random(2), str(tmp_path / "history")
     days = [dt.date(2024, 1, d) for d in (1, 5, 9, 20)]
