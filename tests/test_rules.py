@@ -202,3 +202,13 @@ def test_repeated_activities_give_each_session_finding_once(spark):
                sessions=[{"session_id": 1, "program_id": 7, "length": 5}] * 2)
     found = corrections.monthly_findings(t, CFG).filter("child_id is not null").collect()
     assert [(r.record_id, r.child_id, r.flag, r.owner_email) for r in found] == [(7, 1, "session_too_short", "ann@x.org")]
+
+
+def test_counted_sessions_are_not_counted_again(spark):
+    at = dt.datetime(2024, 5, 2, 9)
+    t = tables(spark, program_activities=[{"program_id": 7, "program_areas": "SNAP-Ed", "participants_total": 4}],
+               sessions=[{"session_id": i, "program_id": 7, "start_date_with_time": at, "length": 60, "num_participants": 2} for i in (1, 1, 2)])
+    found = corrections.monthly_findings(program_activities.with_counted_sessions(t), CFG)
+    assert not re.search(r"hashpartitioning\(program_id#\w+, start_date_with_time", found._jdf.queryExecution().sparkPlan().toString())
+    assert flags(found) == flags(corrections.monthly_findings(t, CFG))
+    assert {(7, 1, "session_duplicate"), (7, 2, "session_duplicate"), (7, None, "activity_summed_participants")} <= set(flags(found))

@@ -13,7 +13,7 @@ from fieldaudit.operators import joins
 from fieldaudit.plans.corrections import monthly_findings, write_monthly, summary
 from fieldaudit.plans.upkeep import findings_changes, update_monthly
 from fieldaudit.sources import history
-from fieldaudit.streaming.reminders import LANDED, land_findings, reminders, start_reminders
+from fieldaudit.streaming.reminders import LANDED, LEDGER, land_findings, next_ledgers, reminders, start_reminders
 from tests.frames import TS, frame, tables
 
 RUNS = [dt.date(2024, month, 12) for month in (1, 2, 3, 4)]
@@ -70,6 +70,14 @@ def test_one_reminder_however_the_runs_arrive(spark, tmp_path):
                     ("2024-03-12", "owner", "a@ext.example.edu"): 1, ("2024-04-12", "owner", "a@ext.example.edu"): 1}
 
 
+def test_findings_of_many_runs_are_brought_together_once(spark):
+    landed = spark.createDataFrame([("PSE Site Activities", 1, None, "rule", "a@x.org", "7", run) for run in RUNS[:3]], f"{LANDED}, run date")
+    found = next_ledgers(spark.createDataFrame([], LEDGER), landed, RUNS)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.run, r.reminded_on, r.copied_on, r.closed_on) for r in found.first().rows] == [
+        (RUNS[0], RUNS[0], None, None), (RUNS[1], RUNS[0], RUNS[1], None), (RUNS[2], RUNS[0], RUNS[1], None), (RUNS[3], RUNS[0], RUNS[1], RUNS[3])]
+
+
 def records(rng):
     own = lambda: {"created": TS, "modified": TS, "reported_by_email": rng.choice(["a@x.org", "b@x.org", None]), "snap_goal_diet": rng.choice([0, 1])}
     base = lambda: own() | {"program_area": "SNAP-Ed"}
