@@ -28,10 +28,13 @@ def _row_hash(df: DataFrame):
 
 
 def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Keys whose rows differ in any column or number between the two tables, one column ``key``."""
-    sides = [df.select(key, _row_hash(df).alias("h"), F.lit(side).alias("side")) for side, df in enumerate((before, after))]
-    of = lambda side: F.struct(F.count_if(F.col("side") == side), F.sum(F.when(F.col("side") == side, F.col("h"))))
-    return sides[0].unionAll(sides[1]).groupBy(key).agg(of(0).alias("old"), of(1).alias("new")).filter(~F.col("old").eqNullSafe(F.col("new"))).select(key)
+    """Keys whose rows differ in any column or number between the two tables, one column ``key``.
+
+    Earlier rows count against later ones, so a key without changes comes to nothing.
+    """
+    old = before.select(key, F.lit(-1).alias("n"), (-_row_hash(before)).alias("h"))
+    new = after.select(key, F.lit(1).alias("n"), _row_hash(after).alias("h"))
+    return old.unionAll(new).groupBy(key).agg(F.sum("n").alias("n"), F.sum("h").alias("h")).filter("n <> 0 or h <> 0").select(key)
 
 
 def touched(before: Tables, after: Tables, module: str) -> DataFrame:
@@ -52,6 +55,18 @@ def touched(before: Tables, after: Tables, module: str) -> DataFrame:
     return ids.select(F.col(key).alias("record_id"))
 
 
+def records_of(t: Tables, module: str, ids: DataFrame) -> dict[str, DataFrame]:
+    """The module's tables with only the records ``ids`` (``record_id``), and with their children if these are few.
+
+    The rules drop children without a record. Leaving them out beforehand moves all children once more, which pays off
+    only if most of them go.
+    """
+    table, key, children, _ = RECORDS[module]
+    few = ids.withColumnRenamed("record_id", key)
+    names = [table, children] if children and 2 * ids.count() <= t.table(table).count() else [table]
+    return {name: t.table(name).join(few, key, "left_semi") for name in names}
+
+
 def _lookups_differ(before: Tables, after: Tables) -> bool:
     def sums(t: Tables, name: str):
         df = t.table(name)
@@ -67,13 +82,12 @@ def findings_changes(before: Tables, after: Tables, findings: DataFrame, cfg: Re
     """
     everything = _lookups_differ(before, after)
     part, again = after, []
-    for module, (table, key, children, _) in RECORDS.items():
+    for module in RECORDS:
         ids = findings.filter(F.col("module") == module).select("record_id").distinct() if everything else touched(before, after, module)
         ids = stored(ids)
         again.append(ids.select(F.lit(module).alias("module"), "record_id"))
         if not everything:
-            few = ids.withColumnRenamed("record_id", key)
-            part = part.replaced(**{name: after.table(name).join(few, key, "left_semi") for name in (table, children) if name})
+            part = part.replaced(**records_of(after, module, ids))
     judged = again[0]
     for ids in again[1:]:
         judged = judged.unionAll(ids)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldaudit.jobs import CFG
 from fieldaudit.operators import joins
 from fieldaudit.plans.corrections import monthly_findings, write_monthly, summary
-from fieldaudit.plans.upkeep import findings_changes, update_monthly
+from fieldaudit.plans.upkeep import changed_keys, findings_changes, records_of, update_monthly
 from fieldaudit.sources import history
 from fieldaudit.streaming.reminders import LANDED, LEDGER, land_findings, next_ledgers, reminders, start_reminders
 from tests.frames import TS, frame, tables
@@ -125,6 +125,25 @@ def test_upkeep_after_random_edits_equals_a_full_run(spark, tmp_path):
     assert as_set(findings_changes(after, again, landed, CFG).filter("change <> 'removed'")) == as_set(monthly_findings(again, CFG))
 
 
+def test_children_are_left_out_beforehand_only_if_most_of_them_go(spark):
+    t = tables(spark, program_activities=[{"program_id": i, "created": TS, "modified": TS} for i in range(9)],
+               sessions=[{"session_id": i, "program_id": i, "start_date_with_time": TS} for i in range(9)])
+    ids = lambda n: spark.range(n).select(F.col("id").alias("record_id"))
+    few, most = records_of(t, "Program Activities", ids(3)), records_of(t, "Program Activities", ids(6))
+    assert {name: df.count() for name, df in few.items()} == {"program_activities": 3, "sessions": 3}
+    assert {name: df.count() for name, df in most.items()} == {"program_activities": 6}
+
+
+def test_changed_keys_compare_all_rows_of_a_key(spark):
+    rows = lambda *values: spark.createDataFrame(values, "k bigint, a string, b string")
+    before = rows((1, "x", None), (1, "y", None), (2, "x", None), (3, "x", None), (None, "x", None), (4, None, None), (5, "x", "x"))
+    after = rows((1, "y", None), (1, "x", None), (2, "x", None), (2, "x", None), (3, "z", None), (None, "y", None), (4, None, None), (6, None, None))
+    found = changed_keys(before, after, "k")
+    assert {r.k for r in found.collect()} == {2, 3, None, 5, 6}
+    # A key's rows meet as one number and one sum.
+    assert len(re.findall(r"partial_\w+\(", found._jdf.queryExecution().sparkPlan().toString())) == 2
+
+
 def test_upkeep_gets_partitions_by_the_number_of_findings(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
     t = tables(spark)
