Masked export: shuffle whole records once, not once per lookup

Symptom: masked_export shuffles every record's full row for each lookup of an owner, collaborator or site, four to five times a table.
Evidence: On 0.11 GB of tables 898 MB of shuffle were written and 900 MB read, with 0.36 GB of disk; the largest exchanges held whole program activities and sites.
Fix: Each lookup gets only the columns it needs, and the results meet the rows by one key. Masked counts are worked out after the joins, so their old values aren't moved. Nothing more is broadcast.
Effect: at 1 GB of input CPU 1995 -> 2001 s, shuffle 8.29 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.55 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 957 -> 646 MB; at 6 GB of input CPU 6612 -> 6869 s, shuffle 54.47 -> 33.72 GB, spill 0.51 -> 0.29 GB, read 6.89 -> 9.40 GB, longest task 82 -> 29 s, peak JVM execution memory of a task 1879 -> 973 MB; with hot keys, at 1 GB of input CPU 2124 -> 2097 s, shuffle 8.28 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.53 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 957 -> 613 MB.

@@ -7,7 +7,9 @@ known user is redacted rather than left in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,15 +93,16 @@ def mask_text(df: DataFrame, table_label: str, id_col: str, col: str, title: str
     return df.withColumn(col, F.concat_ws(" ", F.lit(table_label), F.col(id_col).cast("string"), F.lit(title)))
 
 
-def mask_metrics(df: DataFrame, cols: tuple[str, ...], id_col: str, salt: str) -> DataFrame:
+def mask_metrics(df: DataFrame, cols: tuple[str, ...], id_col: str, salt: str, observed: DataFrame | None = None) -> DataFrame:
     """Replace every value of the columns (nulls too) with an integer in the column's observed [min, max],
     derived from the salt and the row id; an all-null column stays null.
 
-    The bounds of all columns are one aggregate evaluated as a subquery, not a join or a driver loop.
+    The bounds of all columns are one aggregate evaluated as a subquery, not a join or a driver loop. They are those of
+    ``observed``, if given: the table that ``df`` was joined from.
     """
     if not cols:
         return df
-    bounds = df.select(F.struct(*[f(c).alias(f"{name}_{c}") for c in cols for name, f in (("lo", F.min), ("hi", F.max))]).alias("b")).scalar()
+    bounds = (df if observed is None else observed).select(F.struct(*[f(c).alias(f"{name}_{c}") for c in cols for name, f in (("lo", F.min), ("hi", F.max))]).alias("b")).scalar()
     out = df.withColumn("__b", bounds)
     lo, hi = (lambda c: F.col("__b")[f"lo_{c}"]), (lambda c: F.col("__b")[f"hi_{c}"])
     new = {c: (lo(c) + key_hash(salt, id_col, f"metric:{c}") % (hi(c) - lo(c) + F.lit(1))).cast(df.schema[c].dataType) for c in cols}
@@ -195,6 +198,34 @@ def propagate_site_names(records: DataFrame, fake_sites: DataFrame, id_col: str
     return out.select(*[new.get(c, F.col(c)) for c in records.columns])
 
 
+@dataclass(frozen=True)
+class Mask:
+    """A change of the columns ``changes`` that depends on a row's id and the columns ``reads`` alone."""
+
+    reads: tuple[str, ...]
+    changes: tuple[str, ...]
+    apply: Callable[[DataFrame], DataFrame]
+
+
+def apply_masks(df: DataFrame, id_col: str, masks: list[Mask]) -> DataFrame:
+    """``df`` with all ``masks`` applied; columns, their order and the number of rows stay.
+
+    A mask looks its values up by joins that each shuffle the rows they get. So that whole rows move only once, each of
+    several masks gets just the columns it needs, and all results then meet the rows by the same key.
+    """
+    if len(masks) < 2:
+        return masks[0].apply(df) if masks else df
+    # The id, and for rows that share one a hash of all that masks read. Hashes pass over nulls, so these are told beside.
+    read = list(dict.fromkeys(c for mask in masks for c in mask.reads))
+    entries = [F.transform(c, F.isnull) for c in read if df.schema[c].dataType.typeName() == "array"]
+    keyed = df.withColumn("__row", F.struct(id_col, F.xxhash64(*read, *map(F.isnull, read), *entries)))
+    parts = [mask.apply(keyed.select("__row", *dict.fromkeys([id_col, *mask.reads, *mask.changes]))).select("__row", *mask.changes) for mask in masks]
+    new = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    changed = new.columns[1:]
+    new = new.repartition("__row").groupBy("__row").agg(*[F.max(c).alias(f"__new_{c}") for c in changed])
+    return keyed.join(new, "__row", "left").select(*[F.col(f"__new_{c}").alias(c) if c in changed else F.col(c) for c in df.columns])
+
+
 @dataclass(frozen=True)
 class MaskPolicy:
     """Columns of one table to mask, by kind."""
@@ -233,19 +264,22 @@ POLICIES: dict[str, MaskPolicy] = {
 
 
 def mask_table(df: DataFrame, policy: MaskPolicy, users_map: DataFrame, fake_sites: DataFrame, salt: str) -> DataFrame:
-    out = mask_metrics(df, policy.metrics, policy.id_col, salt)
+    masks = []
     if policy.user_names and policy.user_emails:
-        out = replace_owner(out, policy.user_names[0], policy.user_emails[0], users_map)
+        owner = (policy.user_names[0], policy.user_emails[0])
+        masks.append(Mask(owner, owner, lambda x: replace_owner(x, *owner, users_map)))
     for c in policy.user_names if not policy.user_emails else ():
-        out = replace_values(out, c, users_map, "old_full_name", "fake_full_name")
+        masks.append(Mask((c,), (c,), lambda x, c=c: replace_values(x, c, users_map, "old_full_name", "fake_full_name")))
     for c in policy.user_emails if not policy.user_names else ():
         m = users_map.select("user_id", F.lower(F.trim("old_email")).alias("old_email"), "fake_email")
-        out = out.withColumn(c, F.lower(F.trim(c)))
-        out = replace_values(out, c, m, "old_email", "fake_email")
+        masks.append(Mask((c,), (c,), lambda x, c=c, m=m: replace_values(x.withColumn(c, F.lower(F.trim(c))), c, m, "old_email", "fake_email")))
     for c in policy.user_lists:
-        out = replace_list(out, c, [policy.id_col], users_map, "old_full_name", "fake_full_name")
+        masks.append(Mask((c,), (c,), lambda x, c=c: replace_list(x, c, [policy.id_col], users_map, "old_full_name", "fake_full_name")))
     for c in policy.site_names:
-        out = propagate_site_names(out, fake_sites, "site_id", c)
+        copied = (c, *(a for a in ("site_address",) if a in df.columns))
+        masks.append(Mask(("site_id",), copied, lambda x, c=c: propagate_site_names(x, fake_sites, "site_id", c)))
+    out = apply_masks(df, policy.id_col, masks)
+    out = mask_metrics(out, policy.metrics, policy.id_col, salt, observed=df)
     for c in policy.texts:
         out = mask_text(out, policy.label, policy.id_col, c)
     if "members" in df.columns:
@@ -256,18 +290,21 @@ def mask_table(df: DataFrame, policy: MaskPolicy, users_map: DataFrame, fake_sit
 def mask_sites(sites: DataFrame, fake_sites: DataFrame, users_map: DataFrame) -> DataFrame:
     """Sites with fake names, addresses and coordinates, parent names from the parent's fake name,
     creators replaced, and contact fields blanked."""
-    f = fake_sites.select(F.col("site_id").alias("__sid"), "fake_name", "fake_address", "fake_latitude", "fake_longitude")
+    own = {"site_name": "fake_name", "address": "fake_address", "latitude": "fake_latitude", "longitude": "fake_longitude"}
+    f = fake_sites.select(F.col("site_id").alias("__sid"), *own.values())
     parent = fake_sites.select(F.col("site_id").alias("__pid"), F.col("fake_name").alias("__pname"))
-    out = sites.join(f, F.col("site_id") == F.col("__sid"), "left").join(parent, F.col("parent_site_id") == F.col("__pid"), "left")
-    out = out.withColumns({
-        "site_name": F.col("fake_name"), "address": F.col("fake_address"), "latitude": F.col("fake_latitude"),
-        "longitude": F.col("fake_longitude"), "parent_site_name": F.col("__pname"),
-        "contact_name": F.lit(None).cast("string"), "contact_email": F.lit(None).cast("string"),
-        "contact_phone": F.lit(None).cast("string"),
-    })
-    out = out.select(*sites.columns)
-    out = replace_owner(out, "created_by", "created_by_email", users_map)
-    return replace_values(out, "modified_by", users_map, "old_full_name", "fake_full_name").select(*sites.columns)
+    creator = ("created_by", "created_by_email")
+
+    def places(x: DataFrame) -> DataFrame:
+        x = x.join(f, F.col("site_id") == F.col("__sid"), "left").join(parent, F.col("parent_site_id") == F.col("__pid"), "left")
+        return x.withColumns({c: F.col(new) for c, new in own.items()} | {"parent_site_name": F.col("__pname")})
+
+    def people(x: DataFrame) -> DataFrame:
+        return replace_values(replace_owner(x, *creator, users_map), "modified_by", users_map, "old_full_name", "fake_full_name")
+
+    out = apply_masks(sites, "site_id", [Mask(("site_id", "parent_site_id"), (*own, "parent_site_name"), places),
+                                         Mask((*creator, "modified_by"), (*creator, "modified_by"), people)])
+    return out.withColumns({c: F.lit(None).cast("string") for c in ("contact_name", "contact_email", "contact_phone")}).select(*sites.columns)
 
 
 def _shared(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fieldaudit.plans.masking import deidentify_dataset, masked_export, write_masked
+from fieldaudit.plans.masking import POLICIES, Mask, apply_masks, deidentify_dataset, mask_table, masked_export, propagate_site_names, pseudonymize_sites, pseudonymize_users, replace_list, replace_owner, write_masked
 from fieldaudit.sources.schemas import SCHEMAS
 from tests.frames import TS, frame, tables
 
@@ -60,3 +60,37 @@ def test_large_mappings_are_not_sent_through_the_driver(spark):
     for name in ("channels", "survey_responses"):
         plan = masked[name]._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_masks_applied_apart_equal_masks_applied_to_whole_rows(spark):
+    users = frame(spark, "users", [{"user_id": i, "full_name": f"N{i}", "email": f"e{i}@x.org"} for i in (1, 2)])
+    people, places = pseudonymize_users(users, "salt"), pseudonymize_sites(frame(spark, "sites", [{"site_id": 4, "site_name": "S"}]), "salt")
+    row = lambda i, name, email, listed, site: {"partnership_id": i, "reported_by": name, "reported_by_email": email, "collaborators": listed, "site_id": site, "site_name": "S", "partnership_unit": "7"}
+    rows = [row(1, "N1", None, ["N1", None], 4), row(1, None, "N1", [None, "N1"], None), row(1, None, " E2@x.org", [], 4), row(1, None, None, None, 5), row(1, None, None, [], 5),
+            row(2, "N2", "e1@x.org", ["N2", "N2"], 4), row(2, "N2", "e1@x.org", ["N2", "N2"], 4), row(None, "N2", "?", ["N1"], 4), row(None, "N1", "e2@x.org", None, None)]
+    df, owner = frame(spark, "partnerships", rows), ("reported_by", "reported_by_email")
+    masks = [Mask(owner, owner, lambda x: replace_owner(x, *owner, people)),
+             Mask(("collaborators",), ("collaborators",), lambda x: replace_list(x, "collaborators", ["partnership_id"], people, "old_full_name", "fake_full_name")),
+             Mask(("site_id",), ("site_name", "site_address"), lambda x: propagate_site_names(x, places))]
+    whole = df
+    for mask in masks:
+        whole = mask.apply(whole)
+    got = apply_masks(df, "partnership_id", masks)
+    assert got.columns == df.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.select(*df.columns).collect()))
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    t = tables(spark, partnerships=[{"partnership_id": 1}], users=[{"user_id": 1}], sites=[{"site_id": 1}])
+    masked = mask_table(t.partnerships, POLICIES["partnerships"], pseudonymize_users(t.users, "salt"), pseudonymize_sites(t.sites, "salt"), "salt")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = masked._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved, todo = 0, [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while todo:
+        node = todo.pop()
+        moved += node.nodeName() == "Exchange" and "relationship_depth" in node.output().toString()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert moved == 1
